@@ -126,3 +126,62 @@ def split_valid_rows(talk_list: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = tagged.filter(F.col("reason").isNull()).drop("reason")
     rejected = tagged.filter(F.col("reason").isNotNull())
     return clean, rejected
+
+
+# DuckDB SQL stating the same results over tables registered under their names.
+KEY_AUDIT_SQL = "SELECT count(*) AS total_rows, count(id) AS rows_with_key FROM talk_list"
+
+COMPLETENESS_REPORT_SQL = """
+WITH r AS (
+  SELECT l.id, l.slug, l.speakers, l.title, l.url, d.description, d.duration, d.publishedAt,
+         l.id IN (SELECT id FROM talk_tags WHERE id IS NOT NULL) AS has_tags,
+         l.id IN (SELECT id FROM related_videos WHERE id IS NOT NULL) AS has_rel
+  FROM talk_list l LEFT JOIN talk_details d ON l.id = d.id),
+c AS (
+  SELECT count(*) AS n,
+    count(*) - count(id) AS "_id", count(*) - count(slug) AS slug, count(*) - count(speakers) AS speakers,
+    count(*) - count(title) AS title, count(*) - count(url) AS url,
+    count(*) - count(description) AS description, count(*) - count(duration) AS duration,
+    count(*) - count(publishedAt) AS publishedAt,
+    count(*) FILTER (WHERE id IS NULL OR NOT has_tags) AS tags,
+    count(*) FILTER (WHERE id IS NULL OR NOT has_rel) AS related
+  FROM r)
+SELECT column_name, n AS rows, nulls, CASE WHEN n > 0 THEN nulls::DOUBLE / n END AS null_fraction
+FROM (UNPIVOT c ON "_id", slug, speakers, title, url, description, duration, publishedAt, tags, related
+      INTO NAME column_name VALUE nulls)
+"""
+
+ORPHAN_ROWS_SQL = """
+WITH refs AS (
+  SELECT 'talk_details' AS source, id FROM talk_details
+  UNION ALL SELECT 'talk_tags', id FROM talk_tags
+  UNION ALL SELECT 'related_videos.id', id FROM related_videos
+  UNION ALL SELECT 'related_videos.related_id', related_id FROM related_videos)
+SELECT source, id, count(*) AS rows FROM refs
+WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM talk_list WHERE id IS NOT NULL)
+GROUP BY source, id
+"""
+
+DUPLICATE_KEYS_SQL = """
+WITH k AS (
+  SELECT 'talk_list.id' AS key_name, id AS value FROM talk_list
+  UNION ALL SELECT 'talk_list.slug', slug FROM talk_list
+  UNION ALL SELECT 'video_matches.slug', slug FROM video_matches
+  UNION ALL SELECT 'video_matches.yt_id', yt_id FROM video_matches
+  UNION ALL SELECT 'stats_item.id', struct_extract(i, 'id') FROM (SELECT unnest(items) AS i FROM stats_responses))
+SELECT key_name, value, count(*) AS rows FROM k WHERE value IS NOT NULL
+GROUP BY key_name, value HAVING count(*) > 1
+"""
+
+TALK_LIST_VALIDATION_SQL = """
+WITH t AS (
+  SELECT *, CASE WHEN id IS NULL THEN 'null_id'
+                 WHEN NOT regexp_full_match(id, '[0-9]+') THEN 'bad_id'
+                 WHEN slug IS NULL OR slug = '' THEN 'null_slug' END AS r0
+  FROM talk_list)
+SELECT id, slug, speakers, title, url, r0 AS reason FROM t WHERE r0 IS NOT NULL
+UNION ALL
+SELECT id, slug, speakers, title, url, 'repeat' FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, slug, speakers, title, url) AS n FROM t WHERE r0 IS NULL)
+WHERE n > 1
+"""

@@ -79,3 +79,58 @@ def related_hops(talk_list: DataFrame, related_videos: DataFrame, source: str =
     return graph.hop_distances(
         related_vertices(talk_list, related_videos), related_edges(related_videos), source
     ).select("id", F.col("hops").cast("int"))
+
+
+# DuckDB SQL stating the same results over tables registered under their names.
+RELATED_IN_DEGREE_SQL = """
+SELECT slug, count(DISTINCT id) AS sources, count(*) AS rows FROM related_videos WHERE slug IS NOT NULL GROUP BY slug
+"""
+
+MOST_RELATED_TALKS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY sources DESC, slug) AS INTEGER) AS rank, slug, sources FROM (
+  SELECT slug, count(DISTINCT id) AS sources FROM related_videos WHERE slug IS NOT NULL GROUP BY slug)
+ORDER BY sources DESC, slug LIMIT 10
+"""
+
+RECIPROCAL_RELATED_SQL = """
+WITH e AS (SELECT DISTINCT id AS a, related_id AS b FROM related_videos
+           WHERE id IS NOT NULL AND related_id IS NOT NULL AND id <> related_id)
+SELECT x.a AS id_a, x.b AS id_b FROM e x JOIN e y ON x.a = y.b AND x.b = y.a WHERE x.a < x.b
+"""
+
+RELATED_WATCH_NEXT_SQL = """
+WITH v AS (SELECT slug, max(CASE WHEN regexp_full_match(viewedCount, '[0-9]+') THEN TRY_CAST(viewedCount AS BIGINT) END) AS views
+           FROM related_videos WHERE slug IS NOT NULL GROUP BY slug),
+c AS (SELECT DISTINCT r.id, r.slug, v.views FROM related_videos r JOIN v ON r.slug = v.slug
+      WHERE r.id IS NOT NULL AND v.views IS NOT NULL)
+SELECT id, slug AS watch_next_slug, views FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY views DESC, slug) AS n FROM c) WHERE n = 1
+"""
+
+RELATED_COMPONENTS_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT id FROM talk_list WHERE id IS NOT NULL
+  UNION SELECT id FROM related_videos WHERE id IS NOT NULL
+  UNION SELECT related_id FROM related_videos WHERE related_id IS NOT NULL),
+e AS (SELECT DISTINCT id AS a, related_id AS b FROM related_videos
+      WHERE id IS NOT NULL AND related_id IS NOT NULL AND id <> related_id),
+u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+reach(id, r) USING KEY (id, r) AS (
+  SELECT id, id FROM nodes
+  UNION SELECT reach.id, u.b FROM reach JOIN u ON reach.r = u.a)
+SELECT id, min(r) AS component FROM reach GROUP BY id
+"""
+
+RELATED_HOPS_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT id FROM talk_list WHERE id IS NOT NULL
+  UNION SELECT id FROM related_videos WHERE id IS NOT NULL
+  UNION SELECT related_id FROM related_videos WHERE related_id IS NOT NULL),
+e AS (SELECT DISTINCT id AS a, related_id AS b FROM related_videos
+      WHERE id IS NOT NULL AND related_id IS NOT NULL AND id <> related_id),
+bfs(id, hops) USING KEY (id) AS (
+  SELECT id, 0 FROM nodes WHERE id = '1'
+  UNION SELECT e.b, min(bfs.hops) + 1 FROM bfs JOIN e ON bfs.id = e.a
+        WHERE e.b NOT IN (SELECT id FROM recurring.bfs) GROUP BY e.b)
+SELECT id, CAST(hops AS INTEGER) AS hops FROM bfs
+"""

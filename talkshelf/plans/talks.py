@@ -186,3 +186,44 @@ def talks_full(with_video: DataFrame, picks: DataFrame, view_counts: DataFrame)
     out = left_join_keyed(out, view_counts, "slug")
     base = [c for c in schemas.TALK_FIELDS] + ["tags", "yt_id", "watch_next"]
     return out.select(*base, statistics_struct().alias("statistics"))
+
+
+# DuckDB SQL stating the same results over tables registered under their names.
+_PARSED = "CASE WHEN regexp_full_match({0}, '[0-9]+') THEN TRY_CAST({0} AS BIGINT) END"
+
+BUILD_TALKS_SQL = """
+WITH tg AS (
+  SELECT id, list_sort(coalesce(list(tag) FILTER (WHERE tag IS NOT NULL), []::VARCHAR[])) AS tags
+  FROM talk_tags WHERE id IS NOT NULL GROUP BY id),
+rl AS (
+  SELECT id, list_sort(coalesce(list(related_id) FILTER (WHERE related_id IS NOT NULL), []::VARCHAR[])) AS related
+  FROM related_videos WHERE id IS NOT NULL GROUP BY id)
+SELECT l.id AS _id, l.slug, l.speakers, l.title, l.url, d.description, d.duration, d.publishedAt, tg.tags, rl.related
+FROM talk_list l
+LEFT JOIN talk_details d ON l.id = d.id
+LEFT JOIN tg ON l.id = tg.id
+LEFT JOIN rl ON l.id = rl.id
+"""
+
+TALK_COUNT_SQL = """
+SELECT count(*) AS talks FROM talk_list l LEFT JOIN talk_details d ON l.id = d.id
+"""
+
+TALK_VIEW_COUNTS_SQL = f"""
+SELECT slug, max({_PARSED.format('viewedCount')}) AS viewCount_ted
+FROM related_videos WHERE slug IS NOT NULL GROUP BY slug
+"""
+
+WATCH_NEXT_SLUGS_SQL = """
+WITH docs AS (
+  SELECT l.slug, t.tag FROM talk_list l
+  LEFT JOIN talk_details d ON l.id = d.id
+  JOIN talk_tags t ON l.id = t.id
+  WHERE l.slug IS NOT NULL AND t.tag IS NOT NULL),
+occ AS (SELECT slug, tag, count(*) AS w FROM docs GROUP BY slug, tag),
+sc AS (
+  SELECT a.slug, b.slug AS other, sum(a.w * b.w) AS score
+  FROM occ a JOIN occ b ON a.tag = b.tag AND a.slug <> b.slug GROUP BY a.slug, b.slug)
+SELECT slug, other AS watch_next FROM (
+  SELECT *, row_number() OVER (PARTITION BY slug ORDER BY score DESC, other) AS r FROM sc) WHERE r = 1
+"""

@@ -189,3 +189,100 @@ def match_conflicts(video_matches: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("slug")).alias("slugs"), F.count("*").alias("n_slugs"))
         .filter(F.col("n_slugs") >= 2)
     )
+
+
+# DuckDB SQL stating the same results over tables registered under their names.
+def _parsed(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
+
+
+_ITEMS = "(SELECT unnest(items) AS i FROM stats_responses)"
+_CURRENT = f"""
+SELECT struct_extract(i, 'id') AS video_id,
+  max(struct_extract(struct_extract(i, 'snippet'), 'title')) AS title,
+  max({_parsed("struct_extract(struct_extract(i, 'statistics'), 'viewCount')")}) AS view_count,
+  max({_parsed("struct_extract(struct_extract(i, 'statistics'), 'likeCount')")}) AS like_count,
+  max({_parsed("struct_extract(struct_extract(i, 'statistics'), 'commentCount')")}) AS comment_count,
+  max({_parsed("struct_extract(struct_extract(i, 'statistics'), 'favoriteCount')")}) AS favorite_count
+FROM {_ITEMS} WHERE struct_extract(i, 'id') IS NOT NULL GROUP BY 1
+"""
+_VIDEO_VIEWS = f"""
+SELECT m.slug, max(c.view_count) AS video_views
+FROM video_matches m JOIN ({_CURRENT}) c ON m.yt_id = c.video_id
+WHERE m.slug IS NOT NULL AND c.view_count IS NOT NULL GROUP BY m.slug
+"""
+_SITE_VIEWS = f"""
+SELECT slug, max({_parsed('viewedCount')}) AS viewCount_ted
+FROM related_videos WHERE slug IS NOT NULL GROUP BY slug
+"""
+
+VIDEO_STATS_CURRENT_SQL = _CURRENT
+
+ENGAGEMENT_RATES_SQL = f"""
+SELECT video_id, view_count, like_count::DOUBLE / view_count AS like_rate,
+       comment_count::DOUBLE / view_count AS comment_rate
+FROM ({_CURRENT}) WHERE view_count > 0
+"""
+
+FLATTEN_PLAYLIST_PAGES_SQL = """
+SELECT i.snippet.resourceId.videoId AS video_id, i.snippet.title AS title,
+       i.snippet.publishedAt AS published_at, i.snippet.position AS position, etag AS page_etag
+FROM (SELECT etag, unnest(items) AS i FROM playlist_pages)
+"""
+
+UPLOADS_PLAYLIST_ID_SQL = """
+SELECT etag, items[1].contentDetails.relatedPlaylists.uploads AS uploads FROM channel_info
+"""
+
+PLATFORM_VIEW_GAP_SQL = f"""
+SELECT s.slug, t.viewCount_ted AS site_views, v.video_views, v.video_views::DOUBLE / t.viewCount_ted AS ratio
+FROM (SELECT DISTINCT slug FROM talk_list WHERE slug IS NOT NULL) s
+JOIN ({_SITE_VIEWS}) t ON s.slug = t.slug
+JOIN ({_VIDEO_VIEWS}) v ON s.slug = v.slug
+WHERE t.viewCount_ted > 0
+"""
+
+TALKS_BY_YEAR_SQL = f"""
+WITH y AS (
+  SELECT DISTINCT l.slug,
+    CASE WHEN regexp_full_match(substr(d.publishedAt, 1, 4), '[0-9]{{4}}') THEN CAST(substr(d.publishedAt, 1, 4) AS INTEGER) END AS year
+  FROM talk_list l LEFT JOIN talk_details d ON l.id = d.id WHERE l.slug IS NOT NULL)
+SELECT y.year, count(*) AS talks, sum(v.video_views) AS video_views
+FROM y LEFT JOIN ({_VIDEO_VIEWS}) v ON y.slug = v.slug GROUP BY y.year
+"""
+
+TOP_VIDEOS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY v.video_views DESC, s.slug) AS INTEGER) AS rank, s.slug, v.video_views
+FROM (SELECT DISTINCT slug FROM talk_list WHERE slug IS NOT NULL) s
+JOIN ({_VIDEO_VIEWS}) v ON s.slug = v.slug
+ORDER BY v.video_views DESC, s.slug LIMIT 100
+"""
+
+MATCH_COVERAGE_SQL = """
+SELECT count(*) AS total, count(*) FILTER (WHERE yt_id IS NULL) AS unmatched,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE yt_id IS NULL))::DOUBLE / count(*) END AS ratio
+FROM video_matches
+"""
+
+UNMATCHED_TALKS_SQL = """
+SELECT DISTINCT slug FROM talk_list WHERE slug IS NOT NULL
+  AND slug NOT IN (SELECT slug FROM video_matches WHERE yt_id IS NOT NULL AND slug IS NOT NULL)
+"""
+
+MISSING_VIDEO_STATS_SQL = f"""
+SELECT DISTINCT yt_id FROM video_matches WHERE yt_id IS NOT NULL
+  AND yt_id NOT IN (SELECT struct_extract(i, 'id') FROM {_ITEMS} WHERE struct_extract(i, 'id') IS NOT NULL)
+"""
+
+CHANNEL_VIDEOS_UNMATCHED_SQL = """
+SELECT DISTINCT i.snippet.resourceId.videoId AS video_id
+FROM (SELECT unnest(items) AS i FROM playlist_pages)
+WHERE i.snippet.resourceId.videoId IS NOT NULL
+  AND i.snippet.resourceId.videoId NOT IN (SELECT yt_id FROM video_matches WHERE yt_id IS NOT NULL)
+"""
+
+MATCH_CONFLICTS_SQL = """
+SELECT yt_id, list_sort(list(slug)) AS slugs, count(*) AS n_slugs
+FROM (SELECT DISTINCT yt_id, slug FROM video_matches WHERE yt_id IS NOT NULL AND slug IS NOT NULL)
+GROUP BY yt_id HAVING count(*) >= 2
+"""
