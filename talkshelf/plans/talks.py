@@ -227,3 +227,43 @@ sc AS (
 SELECT slug, other AS watch_next FROM (
   SELECT *, row_number() OVER (PARTITION BY slug ORDER BY score DESC, other) AS r FROM sc) WHERE r = 1
 """
+
+_DOCS_NO_RELATED = """
+SELECT l.id AS _id, l.slug, l.speakers, l.title, l.url, d.description, d.duration, d.publishedAt, tg.tags
+FROM talk_list l LEFT JOIN talk_details d ON l.id = d.id
+LEFT JOIN (SELECT id, list_sort(coalesce(list(tag) FILTER (WHERE tag IS NOT NULL), []::VARCHAR[])) AS tags
+           FROM talk_tags WHERE id IS NOT NULL GROUP BY id) tg ON l.id = tg.id
+"""
+
+ATTACH_VIDEO_STATS_SQL = f"""
+WITH docs AS ({BUILD_TALKS_SQL}),
+items AS (SELECT unnest(items) AS i FROM stats_responses)
+SELECT d.*, m.yt_id, m.yt_title, struct_extract(items.i, 'snippet') AS yt_snippet,
+       struct_extract(items.i, 'statistics') AS yt_statistics
+FROM docs d LEFT JOIN video_matches m ON d.slug = m.slug
+LEFT JOIN items ON m.yt_id = struct_extract(items.i, 'id')
+"""
+
+WATCH_NEXT_SQL = f"""
+WITH docs AS ({_DOCS_NO_RELATED}),
+picks AS ({WATCH_NEXT_SLUGS_SQL}),
+packed AS (SELECT slug AS pslug, struct_pack(_id := _id, slug := slug, speakers := speakers, title := title, url := url,
+             description := description, duration := duration, publishedAt := publishedAt, tags := tags) AS watch_next FROM docs)
+SELECT d.*, packed.watch_next
+FROM docs d LEFT JOIN picks p ON d.slug = p.slug LEFT JOIN packed ON p.watch_next = packed.pslug
+"""
+
+TALKS_FULL_SQL = f"""
+WITH av AS ({ATTACH_VIDEO_STATS_SQL}),
+picks AS ({WATCH_NEXT_SLUGS_SQL}),
+vc AS ({TALK_VIEW_COUNTS_SQL})
+SELECT av._id, av.slug, av.speakers, av.title, av.url, av.description, av.duration, av.publishedAt, av.tags, av.yt_id,
+       p.watch_next,
+       struct_pack(
+         viewCount_ted := vc.viewCount_ted,
+         viewCount_yt := {_PARSED.format("struct_extract(av.yt_statistics, 'viewCount')")},
+         commentCount_yt := {_PARSED.format("struct_extract(av.yt_statistics, 'commentCount')")},
+         likeCount_yt := {_PARSED.format("struct_extract(av.yt_statistics, 'likeCount')")},
+         favoriteCount_yt := {_PARSED.format("struct_extract(av.yt_statistics, 'favoriteCount')")}) AS statistics
+FROM av LEFT JOIN picks p ON av.slug = p.slug LEFT JOIN vc ON av.slug = vc.slug
+"""
