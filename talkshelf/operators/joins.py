@@ -9,20 +9,17 @@ from pyspark.sql import functions as F
 def left_join_keyed(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None) -> DataFrame:
     """Left equi-join that keeps the left key column once.
 
-    Rows whose key is null can match nothing, so they bypass the join: in a
-    hash-partitioned join they would all land in one task, however many there
-    are. They come back with the right-hand columns null.
+    Rows whose key is null can match nothing, but in a hash-partitioned join
+    they would all land in one task, however many there are. Their join key
+    is replaced by a hash of the whole row, together with a flag that no
+    right-hand row carries, so they spread over tasks and still match
+    nothing. The plan stays a single join (no union of two branches), so
+    chains of such joins do not multiply the scans below them.
     """
     right_key = right_key or key
     right_cols = [c for c in right.columns if c != right_key]
-    matched = left.filter(F.col(key).isNotNull()).join(
-        right.withColumnRenamed(right_key, "__rk") if right_key != key else right,
-        on=(F.col(key) == F.col("__rk")) if right_key != key else key,
-        how="left",
-    )
-    if right_key != key:
-        matched = matched.drop("__rk")
-    unmatched = left.filter(F.col(key).isNull())
-    for c in right_cols:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-    return matched.unionByName(unmatched.select(*matched.columns))
+    spread = F.coalesce(F.col(key), F.xxhash64(*[F.col(c) for c in left.columns]).cast("string"))
+    lhs = left.withColumn("__lk", spread).withColumn("__ln", F.col(key).isNull())
+    rhs = right.select(F.col(right_key).alias("__rk"), F.lit(False).alias("__rn"), *right_cols)
+    joined = lhs.join(rhs, (F.col("__lk") == F.col("__rk")) & (F.col("__ln") == F.col("__rn")), "left")
+    return joined.select(*left.columns, *right_cols)
