@@ -247,7 +247,7 @@ WITH y AS (
   SELECT DISTINCT l.slug,
     CASE WHEN regexp_full_match(substr(d.publishedAt, 1, 4), '[0-9]{{4}}') THEN CAST(substr(d.publishedAt, 1, 4) AS INTEGER) END AS year
   FROM talk_list l LEFT JOIN talk_details d ON l.id = d.id WHERE l.slug IS NOT NULL)
-SELECT y.year, count(*) AS talks, sum(v.video_views) AS video_views
+SELECT y.year, count(*) AS talks, CAST(sum(v.video_views) AS BIGINT) AS video_views
 FROM y LEFT JOIN ({_VIDEO_VIEWS}) v ON y.slug = v.slug GROUP BY y.year
 """
 
