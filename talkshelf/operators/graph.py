@@ -56,7 +56,8 @@ def pagerank(
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/out(u) + D/N), where D
     is the total rank of vertices without out-edges. Rounds stop once no
     rank changes by more than ``tolerance`` relative to itself; the error of
-    the result is then about tolerance / (1 - d).
+    the result is then about tolerance / (1 - d). The dangling mass and the
+    largest change come out of one aggregate per round, as plain numbers.
     """
     spark = vertices.sparkSession
     p = _partitions(vertices)
@@ -68,39 +69,39 @@ def pagerank(
     weighted = _checkpoint(
         edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("__out")).alias("w")).repartition(p, "src")
     )
-    has_out = _checkpoint(out_deg.select(F.col("src").alias("id")).repartition(p, "id").withColumn("__has", F.lit(True)))
-    ranks = _checkpoint(verts.withColumn("rank", F.lit(1.0 / n)))
+    has_out = out_deg.select(F.col("src").alias("id"), F.lit(True).alias("__has"))
+    ranks = _checkpoint(
+        verts.join(has_out, "id", "left")
+        .select("id", F.lit(1.0 / n).alias("rank"), F.col("__has").isNull().alias("__dangling"))
+        .repartition(p, "id")
+    )
+    dangling_mass = ranks.agg(F.sum(F.when(F.col("__dangling"), F.col("rank")))).first()[0] or 0.0
     base = (1.0 - damping) / n
     for _ in range(max_rounds):
-        dangling = (
-            ranks.join(has_out, "id", "left")
-            .filter(F.col("__has").isNull())
-            .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("__d"))
-            .withColumn("__k", F.lit(0))
-        )
         contrib = (
-            weighted.join(ranks.withColumnRenamed("id", "src"), "src")
+            weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("__c"))
         )
         new = (
             ranks.withColumnRenamed("rank", "__old")
             .join(contrib, "id", "left")
-            .withColumn("__k", F.lit(0))
-            .join(F.broadcast(dangling), "__k")
             .select(
                 "id",
-                (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("__c"), F.lit(0.0)) + F.col("__d") / n)).alias("rank"),
+                (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("__c"), F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
                 "__old",
+                "__dangling",
             )
             .withColumn("__delta", F.abs(F.col("rank") - F.col("__old")) / F.col("rank"))
         )
         new = _checkpoint(new)
-        change = new.agg(F.max("__delta")).first()[0]
-        ranks = new.select("id", "rank")
+        change, dangling_mass = new.agg(
+            F.max("__delta"), F.coalesce(F.sum(F.when(F.col("__dangling"), F.col("rank"))), F.lit(0.0))
+        ).first()
+        ranks = new.select("id", "rank", "__dangling")
         if change is None or change <= tolerance:
             break
-    return ranks
+    return ranks.select("id", "rank")
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:

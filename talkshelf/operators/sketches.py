@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,10 +80,11 @@ def frequent_items(df: DataFrame, column: str, support: float, error: float) ->
         ])
     )
     merged = summary.groupBy("value").agg(F.sum("count").alias("estimate"))
-    total = merged.filter(F.col("value").isNull()).select(F.col("estimate").alias("__n"), F.lit(0).alias("__k"))
-    items = merged.filter(F.col("value").isNotNull()).withColumn("__k", F.lit(0))
+    # The merged summary holds at most tasks * capacity rows, so one window
+    # over all of it is bounded; it carries the total row count to each value.
+    total = F.max(F.when(F.col("value").isNull(), F.col("estimate"))).over(Window.partitionBy(F.lit(0)))
     return (
-        items.join(F.broadcast(total), "__k")
-        .filter(F.col("estimate") >= F.lit(support - error) * F.col("__n"))
+        merged.withColumn("__n", total)
+        .filter(F.col("value").isNotNull() & (F.col("estimate") >= F.lit(support - error) * F.col("__n")))
         .select("value", "estimate")
     )

@@ -59,7 +59,9 @@ def ranked_keyword_search(
         )
     )
     words = docs.select("slug", "title", description_words("__text").alias("__w"))
-    stats = words.agg(F.count("*").alias("__n"), F.avg(F.size("__w")).alias("__avg"))
+    n_docs, avg_len = words.agg(F.count("*"), F.avg(F.size("__w"))).first()
+    if not n_docs:
+        return words.sparkSession.createDataFrame([], "rank int, slug string, title string, score double")
     tf = (
         words.select("slug", "title", F.size("__w").alias("__len"), F.explode("__w").alias("term"))
         .filter(F.col("term").isin(terms))
@@ -69,8 +71,8 @@ def ranked_keyword_search(
     df_ = tf.groupBy("term").agg(F.count("*").alias("__df"))
     scored = (
         tf.join(df_, "term")
-        .withColumn("__k", F.lit(0))
-        .join(F.broadcast(stats.withColumn("__k", F.lit(0))), "__k")
+        .withColumn("__n", F.lit(n_docs))
+        .withColumn("__avg", F.lit(avg_len))
         .withColumn("__idf", F.log(1 + (F.col("__n") - F.col("__df") + 0.5) / (F.col("__df") + 0.5)))
         .withColumn(
             "__part",

@@ -24,3 +24,11 @@ def test_tag_search_pushes_its_filter_into_the_scan(spark, data_dir):
 def test_lookup_reads_only_needed_columns(spark, data_dir):
     plan = _plan(catalogue.get_talk(spark, os.path.join(data_dir, "sf0.01"), "x"))
     assert "EqualTo(slug,x)" in plan
+
+
+def test_scalar_attachments_use_no_nested_loop(spark, data_dir):
+    from talkshelf.jobs import analytics
+
+    base = os.path.join(data_dir, "sf0.01")
+    for df in (analytics.approx_top_tags(spark, base), analytics.ranked_keyword_search(spark, base)):
+        assert "NestedLoopJoin" not in _plan(df)
