@@ -54,3 +54,17 @@ def test_json_lines_items(spark, scratch_dir):
     write_json_lines(items, out)
     back = spark.read.schema(items.schema).json(out)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, items.collect()))
+
+
+def test_written_documents_survive_a_rerun(spark, data_dir, scratch_dir):
+    from talkshelf.jobs import talks as talk_jobs
+    from tests.oracle import assert_same
+    from talkshelf.plans.talks import ATTACH_VIDEO_STATS_SQL, BUILD_TALKS_SQL
+
+    base = os.path.join(data_dir, "odd")
+    out = os.path.join(scratch_dir, "talks")
+    first = talk_jobs.write_build_talks(spark, base, out)
+    second = talk_jobs.write_build_talks(spark, base, out)
+    assert first == second and first[0] >= first[1]
+    assert_same(spark.read.parquet(out), base, BUILD_TALKS_SQL)
+    assert_same(talk_jobs.attach_video_stats_to_documents(spark, out, base), base, ATTACH_VIDEO_STATS_SQL)
