@@ -68,3 +68,16 @@ def test_written_documents_survive_a_rerun(spark, data_dir, scratch_dir):
     assert first == second and first[0] >= first[1]
     assert_same(spark.read.parquet(out), base, BUILD_TALKS_SQL)
     assert_same(talk_jobs.attach_video_stats_to_documents(spark, out, base), base, ATTACH_VIDEO_STATS_SQL)
+
+
+def test_validation_splits_every_row_once(spark, data_dir, scratch_dir):
+    from talkshelf.jobs import quality as quality_jobs
+
+    base = os.path.join(data_dir, "odd")
+    clean, rejected = quality_jobs.write_talk_list_validation(
+        spark, base, os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "rejected")
+    )
+    total = spark.read.parquet(os.path.join(base, "talk_list.parquet")).count()
+    assert clean + rejected == total and rejected > 0
+    reasons = {r[0] for r in spark.read.parquet(os.path.join(scratch_dir, "rejected")).select("reason").distinct().collect()}
+    assert reasons <= {"null_id", "bad_id", "null_slug", "repeat"}
