@@ -104,38 +104,30 @@ def pagerank(
     return ranks.select("id", "rank")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest vertex id of each vertex's undirected component.
 
-    Each round takes the smallest label among a vertex and its neighbours,
-    then shortcuts every label to its own label's label, which roughly halves
-    the remaining distance; rounds stop when no label changes.
+    Each round every root hooks to its smallest neighbour, takes that
+    neighbour's own choice, and the edges are rewritten to the new roots.
+    Edges inside a component vanish, so the graph shrinks until no edge is
+    left; there is no limit on the rounds.
     """
-    p = _partitions(vertices)
-    undirected = _checkpoint(
-        edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .repartition(p, "src")
-    )
-    labels = _checkpoint(vertices.select("id", F.col("id").alias("label")).repartition(p, "id"))
-    for _ in range(max_rounds):
-        msgs = undirected.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
+    labels = vertices.select("id", F.col("id").alias("component"))
+    links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    while True:
+        links = _checkpoint(links.filter("src != dst").distinct())
+        if links.isEmpty():
+            return labels
+        hooks = links.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+        roots = _checkpoint(
+            hooks.join(hooks.select(F.col("src").alias("low"), F.col("low").alias("root")), "low").select("src", "root")
         )
-        spread = labels.unionByName(msgs).groupBy("id").agg(F.min("label").alias("label"))
-        jump = spread.join(
-            spread.select(F.col("id").alias("label"), F.col("label").alias("__ll")), "label", "left"
-        ).select("id", F.least(F.col("label"), F.coalesce(F.col("__ll"), F.col("label"))).alias("label"))
-        new = _checkpoint(
-            jump.join(labels.withColumnRenamed("label", "__old"), "id")
-            .withColumn("__changed", F.col("label") != F.col("__old"))
-            .repartition(p, "id")
+        moved = roots.select(F.col("src").alias("component"), F.col("root").alias("__root"))
+        labels = labels.join(moved, "component", "left").select("id", F.coalesce("__root", "component").alias("component"))
+        links = (
+            links.join(roots, "src").select(F.col("root").alias("from"), F.col("dst").alias("src"))
+            .join(roots, "src").select(F.col("from").alias("src"), F.col("root").alias("dst"))
         )
-        changed = new.filter("__changed").limit(1).count()
-        labels = new.select("id", "label")
-        if changed == 0:
-            break
-    return labels.select("id", F.col("label").alias("component"))
 
 
 def hop_distances(vertices: DataFrame, edges: DataFrame, source: str, max_rounds: int | None = None) -> DataFrame:
