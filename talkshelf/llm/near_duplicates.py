@@ -17,9 +17,9 @@ link without comparing all pairs:
 3. What is left is compared on the full sets.
 
 Groups of copies stay linear. Equal sets are one vertex. The sets that agree
-in a segment are each paired with one hub, not with each other; only sets that
-these links leave in different classes are compared further, so no link
-between classes is lost.
+in a segment are paired with a hub, not with each other, and classes try other
+hubs as long as that joins any. Only sets that are in different classes then are
+all compared, so no link between classes is lost.
 
 A common segment that is empty in both sets says nothing and is not joined on.
 Small sets, where that could be the only one, are sketched several times with
@@ -216,38 +216,33 @@ def _side(sets: DataFrame, name: str, *more: str) -> DataFrame:
     return sets.select(F.col("set_id").alias(name), F.col("size").alias(f"{name}_size"), F.col("bits").alias(f"{name}_bits"), *more)
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, profiles: DataFrame, ngram: int, similarity: int) -> DataFrame:
-    """The pairs (a, b) of set ids that are similar on their full sets."""
-    chosen = (
-        pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        .join(profiles.select("set_id", "doc_id"), "set_id")
-        .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    )
+def _full_sets(sets: DataFrame, documents: DataFrame, profiles: DataFrame, ngram: int) -> DataFrame:
+    """(set_id, grams) of the given sets, made anew from one text of each."""
+    chosen = sets.select("set_id").join(profiles.select("set_id", "doc_id"), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row = 0
-            ids = batch.column("set_id")
             for part in words(batch.column("text"), BLANK_SEPARATED):
-                sets = list(ngram_sets(part, ngram))
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(row, len(sets)), _lists(_joined(sets), [len(s) for s in sets])], names=["set_id", "grams"]
-                )
-                row += len(sets)
-
-    grams = (
-        documents.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["set_id"]).select("set_id", "text")
-        .mapInArrow(full_sets, "set_id long, grams array<long>")
-    )
+                grams = list(ngram_sets(part, ngram))
+                ids = batch.column("set_id").slice(part.first_row, len(grams))
+                yield pa.RecordBatch.from_arrays([ids, _lists(_joined(grams), [len(g) for g in grams])], names=["set_id", "grams"])
+
+    texts = documents.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["set_id"])
+    return saved(texts.select("set_id", "text").mapInArrow(full, "set_id long, grams array<long>"), "grams")
+
+
+def _verified(pairs: DataFrame, grams: DataFrame, similarity: int) -> DataFrame:
+    """Links (src, dst) for the pairs (a, b) of set ids that are similar on their full sets."""
     common = F.size(F.array_intersect("a_grams", "b_grams"))
     union = F.size("a_grams") + F.size("b_grams") - common
-    return (
+    links = (
         pairs.select("a", "b")
         .join(grams.select(F.col("set_id").alias("a"), F.col("grams").alias("a_grams")), "a")
         .join(grams.select(F.col("set_id").alias("b"), F.col("grams").alias("b_grams")), "b")
         .filter(100 * common >= similarity * union)
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
+    return saved(links, "links")
 
 
 def near_duplicate_classes(documents: DataFrame, ngram: int = 5, similarity: int = 80) -> DataFrame:
@@ -279,37 +274,54 @@ def near_duplicate_classes(documents: DataFrame, ngram: int = 5, similarity: int
         .join(profiles.select("set_id", "size", "bits"), "set_id").dropDuplicates(["set_id"]), "sets"
     )
     fits, hamming = _within_bounds(similarity)
-    nearest_hub = saved(
-        members.filter("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
-        .join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").filter(fits)
-        .groupBy("a").agg(F.min(F.struct(hamming.alias("d"), F.col("b"))).alias("hub"))
-        .select("a", F.col("hub.b").alias("b")), "pairs"
-    )
-    links = saved(_verified(nearest_hub, documents, profiles, ngram, similarity), "links")
-    labels = saved(connected_components(sets.select(F.col("set_id").alias("id")), links), "labels")
-
-    # Sets with a common key that are still in different classes: all of those outside the key's largest class
-    # are compared with all others.
-    placed = members.select("key", "set_id").distinct().join(labels.withColumnRenamed("id", "set_id"), "set_id")
-    split = (
-        placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-        .groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("classes"))
-        .filter("classes > 1").select("key", F.col("top.component").alias("main"))
-    )
-    open_keys = placed.join(split, "key").join(sets, "set_id")
+    grams = _full_sets(sets, documents, profiles, ngram)
+
+    def fitting(pairs: DataFrame) -> DataFrame:
+        return pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").filter(fits).withColumn("distance", hamming)
+
+    def classes(links: DataFrame) -> DataFrame:
+        return saved(connected_components(sets.select(F.col("set_id").alias("id")), links), "labels")
+
+    hubs = members.filter("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
+    nearest = fitting(hubs).groupBy("a").agg(F.min(F.struct("distance", "b")).alias("to")).select("a", "to.b")
+    links = _verified(nearest, grams, similarity)
+    labels = classes(links)
+
+    keys = members.select("key", "set_id").distinct()
+    attempt, joined = 0, True
+    while joined:
+        # Keys whose sets are still in different classes, each with its largest class and a set of that class as hub.
+        placed = keys.join(labels.withColumnRenamed("id", "set_id"), "set_id")
+        some_set = F.min(F.struct(F.xxhash64("set_id", F.lit(attempt)), "set_id"))
+        split = (
+            placed.groupBy("key", "component").agg(F.count("*").alias("n"), some_set.alias("hub"))
+            .groupBy("key").agg(F.max(F.struct("n", "component", "hub.set_id")).alias("top"), F.count("*").alias("classes"))
+            .filter("classes > 1").select("key", F.col("top.component").alias("main"), F.col("top.set_id").alias("hub"))
+        )
+        unsettled = saved(placed.join(split, "key"), "unsettled")
+        outside = unsettled.filter("component != main")
+        # One link joins two classes, so each class tries only the nearest hub that its sets have.
+        offered = fitting(outside.select(F.col("set_id").alias("a"), F.col("hub").alias("b"), "component").distinct())
+        tried = offered.groupBy("component").agg(F.min(F.struct("distance", "a", "b")).alias("to")).select("to.a", "to.b")
+        found = _verified(tried, grams, similarity)
+        # hubs are no longer worth a round once they add less than 1% of all links
+        joined = 100 * found.count() > links.count()
+        links, attempt = links.unionByName(found), attempt + 1
+        if joined:
+            labels = classes(links)
+
+    # What hubs have not joined is compared in full: every set outside a key's largest class with all others of the key.
+    unsettled = unsettled.join(sets, "set_id")
     more = ["key", "main", "component"]
-    outside = _side(open_keys.filter("component != main"), "a", *more)
-    others = _side(open_keys, "b", F.col("key").alias("b_key"), F.col("component").alias("b_component"))
     pairs = saved(
-        outside.join(
-            others,
+        _side(unsettled.filter("component != main"), "a", *more).join(
+            _side(unsettled, "b", F.col("key").alias("b_key"), F.col("component").alias("b_component")),
             (F.col("key") == F.col("b_key")) & (F.col("component") != F.col("b_component"))
             & ((F.col("b_component") == F.col("main")) | (F.col("a") < F.col("b"))) & fits,
-        ).select("a", "b").distinct().join(nearest_hub, ["a", "b"], "left_anti"), "pairs"
+        ).select("a", "b").distinct(), "pairs"
     )
     if not pairs.isEmpty():
-        found = _verified(pairs, documents, profiles, ngram, similarity)
-        labels = connected_components(sets.select(F.col("set_id").alias("id")), saved(links.unionByName(found), "links"))
+        labels = classes(links.unionByName(_verified(pairs, grams, similarity)))
 
     classed = profiles.select("doc_id", "set_id", "size").join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "doc_id", "size", F.coalesce("component", "set_id").alias("component")
