@@ -35,9 +35,11 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         .groupBy("content", "block").agg(F.collect_list("row").alias("rows"))
         .select("content", "rows", F.array_max("rows").alias("best"))
     )
-    equal = Window.partitionBy("content")
+    # Splitters are sampled to the driver, so they hold the beginning and a hash of a text, not all of it.
+    blocks = blocks.withColumn("head", F.substring("content", 1, 32)).withColumn("digest", F.xxhash64("content"))
+    equal = Window.partitionBy("head", "digest", "content")
     groups = (
-        blocks.repartitionByRange("content")
+        blocks.repartitionByRange("head", "digest")
         .select(
             "content", "rows",
             F.max("best").over(equal).alias("best"),
