@@ -100,8 +100,8 @@ def pagerank(
         ).first()
         ranks = new.select("id", "rank", "__dangling")
         if change is None or change <= tolerance:
-            break
-    return ranks.select("id", "rank")
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"ranks still change by {change:.1e} after {max_rounds} rounds")
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
     """The stored rows without the bucket column (empty if nothing is stored yet)."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("bucket")
+    return spark.read.schema(schema).parquet(path).drop("bucket")
 
 
 def upsert(
@@ -56,9 +56,10 @@ def upsert(
     checkpoint_dir(spark)
     new = new_rows.withColumn("bucket", bucket_of(key, buckets)).withColumn("__new", F.lit(True))
     if table_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = new.select("bucket").distinct()
-        stored = stored.join(touched, "bucket", "left_semi").withColumn("__new", F.lit(False))
+        # The schema is declared because a table whose first rows were none has no file to infer it from.
+        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+        stored = spark.read.schema(new.drop("__new").schema).parquet(path)
+        stored = stored.filter(F.col("bucket").isin(touched)).withColumn("__new", F.lit(False))
         rows = stored.unionByName(new.select(*stored.columns))
     else:
         rows = new
