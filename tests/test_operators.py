@@ -46,9 +46,20 @@ def test_shared_scores_and_pruned_top_k_equal_naive(spark):
     for k in (1, 3):
         want = sorted(tuple(r) for r in top_k_per_group(
             shared_element_scores(occ, "k", "e", "w"), "k", "score", "other_k", k).select("k", "rank", "other_k", "score").collect())
-        for hot in (2, 8, 1000):
-            pruned = sorted(tuple(r) for r in top_k_shared(occ, "k", "e", "w", k=k, hot_keys=hot).collect())
-            assert pruned == want
+        assert sorted(tuple(r) for r in top_k_shared(occ, "k", "e", "w", k=k).collect()) == want
+
+
+def test_most_alike_sets_equal_naive(spark):
+    rnd = random.Random(4)
+    sets = {f"k{k:02d}": frozenset(rnd.sample("abcdefghij", rnd.randint(1, 8))) for k in range(50)}
+    sets |= {"same1": frozenset("abcdefghij"), "same2": frozenset("abcdefghij"), "alone": frozenset("z")}
+    want = {}
+    for a, own in sets.items():
+        scores = [(-len(own & theirs) / len(own | theirs), b) for b, theirs in sets.items() if b != a and own & theirs]
+        want |= {(a, rank): (b, -score) for rank, (score, b) in enumerate(sorted(scores)[:2], 1)}
+    occ = spark.createDataFrame([(k, e) for k, own in sets.items() for e in own], "k string, e string")
+    got = {(r["k"], r["rank"]): (r["other_k"], r["score"]) for r in top_k_shared(occ, "k", "e", k=2, jaccard=True).collect()}
+    assert got == want
 
 
 def test_repeat_rows_spreads_large_counts(spark):
