@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkshelf.session import checkpoint_dir
+from talkshelf.session import checkpoint_dir, scratch_path
 
 
 def _partitions(df: DataFrame) -> int:
@@ -104,22 +104,29 @@ def pagerank(
     raise RuntimeError(f"ranks still change by {change:.1e} after {max_rounds} rounds")
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    path = scratch_path(df.sparkSession, "graph")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest vertex id of each vertex's undirected component.
 
     Each round every root hooks to its smallest neighbour, takes that
     neighbour's own choice, and the edges are rewritten to the new roots.
     Edges inside a component vanish, so the graph shrinks until no edge is
-    left; there is no limit on the rounds.
+    left; there is no limit on the rounds. The edges are kept in files, whose
+    size Spark knows, so that it joins the last, small rounds without shuffles.
     """
     labels = vertices.select("id", F.col("id").alias("component"))
     links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     while True:
-        links = _checkpoint(links.filter("src != dst").distinct())
+        links = _saved(links.filter("src != dst").distinct())
         if links.isEmpty():
             return labels
         hooks = links.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
-        roots = _checkpoint(
+        roots = _saved(
             hooks.join(hooks.select(F.col("src").alias("low"), F.col("low").alias("root")), "low").select("src", "root")
         )
         moved = roots.select(F.col("src").alias("component"), F.col("root").alias("__root"))
