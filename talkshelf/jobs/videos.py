@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talkshelf.plans import talks as talk_plan
 from talkshelf.plans import videos as plan
-from talkshelf.sources import Tables, write_json_lines
+from talkshelf.plans import settle
+from talkshelf.session import scratch_path
+from talkshelf.sources import Tables, store, write_json_lines
 
 
 def flatten_stats_responses(spark: SparkSession, base: str) -> DataFrame:
@@ -90,3 +92,9 @@ def channel_videos_unmatched(spark: SparkSession, base: str) -> DataFrame:
 def match_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Videos matched to two or more talks."""
     return plan.match_conflicts(Tables(spark, base).video_matches)
+
+
+def one_to_one_matches(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The match table with one video per talk and one talk per video, written to ``out`` and read back."""
+    settled = settle.one_to_one_matches(Tables(spark, base).video_matches)
+    return store(settled, out or scratch_path(spark, "one-to-one-matches"))

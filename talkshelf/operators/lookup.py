@@ -33,12 +33,14 @@ def batched_lookup(
     partitions: int = 8,
     retries: int = 3,
     backoff_s: float = 0.5,
+    failed: Callable[[Exception], dict] | None = None,
 ) -> DataFrame:
     """(batch_keys, response): one saved JSON response per batch of distinct non-null keys.
 
     ``fetch(keys)`` returns the service's response for one batch as a dict.
-    A failing call is retried ``retries`` times with growing pauses, then
-    the task fails, so errors never vanish silently.
+    A failing call is retried ``retries`` times with growing pauses. Then
+    ``failed(error)`` gives the response to save instead; without it the task
+    fails, so errors never vanish silently.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
@@ -52,9 +54,11 @@ def batched_lookup(
                 try:
                     body = fetch(chunk)
                     return pd.DataFrame({"batch_keys": [chunk], "response": [json.dumps(body)]})
-                except Exception:
+                except Exception as error:
                     if attempt == retries:
-                        raise
+                        if failed is None:
+                            raise
+                        return pd.DataFrame({"batch_keys": [chunk], "response": [json.dumps(failed(error))]})
                     time.sleep(backoff_s * (2**attempt))
             raise RuntimeError("unreachable")
 

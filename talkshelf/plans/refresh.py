@@ -1,26 +1,63 @@
-"""Refreshing video statistics from the statistics service."""
+"""Fetching video statistics from the statistics service and saving the responses."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from talkshelf import schemas
 from talkshelf.operators.lookup import batched_lookup, parse_responses
+from talkshelf.operators.upsert import table_exists
+
+Fetch = Callable[[list[str]], dict]
+
+
+def _failure(error: Exception) -> dict:
+    """The response saved for a request that kept failing: an error and no items."""
+    return {"kind": "error", "etag": type(error).__name__, "error": {"code": 0, "message": str(error)}}
+
+
+def _saved_responses(spark, path: str) -> DataFrame:
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schemas.STATS_RESPONSES)
+    return spark.read.schema(schemas.STATS_RESPONSES).parquet(path)
 
 
 def refresh_video_stats(
-    video_matches: DataFrame,
-    fetch: Callable[[list[str]], dict],
-    batch_size: int = 50,
-    partitions: int = 8,
+    video_matches: DataFrame, fetch: Fetch, out: str, batch_size: int = 50, partitions: int = 8
 ) -> DataFrame:
     """Fetch snippet and statistics for every distinct matched video id, 50 per request.
 
-    Returns the responses shaped like the saved statistics responses (kind,
-    etag, pageInfo, items, error), ready to be written and then flattened
-    and merged like any saved response.
+    The responses are written to ``out``, replacing earlier output, and read
+    back from there, so using the result never calls the service again. They
+    are shaped like the saved statistics responses (kind, etag, pageInfo,
+    items, error).
+    """
+    answers = batched_lookup(video_matches, "yt_id", fetch, batch_size=batch_size, partitions=partitions)
+    parse_responses(answers, schemas.STATS_RESPONSES).write.mode("overwrite").parquet(out)
+    return _saved_responses(video_matches.sparkSession, out)
+
+
+def resume_video_fetch(
+    video_matches: DataFrame, fetch: Fetch, saved: str, batch_size: int = 50, partitions: int = 8, backoff_s: float = 0.5
+) -> DataFrame:
+    """(yt_id, answered): continue a fetch whose responses so far lie in ``saved``.
+
+    Only matched ids that no item of a saved response has are asked for. New
+    responses are added to the saved ones before anything reads them. A
+    request that keeps failing is saved as an error without items, so it
+    loses no other response and its ids are asked for again next time.
     """
-    saved = batched_lookup(video_matches, "yt_id", fetch, batch_size=batch_size, partitions=partitions)
-    return parse_responses(saved, schemas.STATS_RESPONSES)
+    spark = video_matches.sparkSession
+    wanted = video_matches.select("yt_id").filter(F.col("yt_id").isNotNull()).distinct()
+
+    def answered() -> DataFrame:
+        return _saved_responses(spark, saved).select(F.explode("items.id").alias("yt_id")).filter("yt_id is not null").distinct()
+
+    open_ids = wanted.join(answered(), "yt_id", "left_anti")
+    answers = batched_lookup(open_ids, "yt_id", fetch, batch_size, partitions, backoff_s=backoff_s, failed=_failure)
+    parse_responses(answers, schemas.STATS_RESPONSES).write.mode("append").parquet(saved)
+    found = answered().withColumn("__found", F.lit(True))
+    return wanted.join(found, "yt_id", "left").select("yt_id", F.coalesce("__found", F.lit(False)).alias("answered"))

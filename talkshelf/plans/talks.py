@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from talkshelf import schemas
 from talkshelf.functions import parse_count
-from talkshelf.operators.joins import left_join_keyed
+from talkshelf.operators.joins import left_join_all, left_join_keyed
 from talkshelf.operators.nesting import collect_sorted, embed_referenced_row
 from talkshelf.operators.pairs import top_k_shared
 
@@ -33,17 +33,16 @@ def build_talks(
     when all its tags are null. Rows of the other inputs whose id is in no
     talk_list row are ignored, and null ids match nothing. Passing
     ``related_videos=None`` builds the documents without ``related``.
-    All three one-to-many inputs are aggregated per id before joining, so
-    Spark can join them to the talk list in one stage keyed by id.
+    The tags and related rows are aggregated per id before joining, and the
+    talk rows are shuffled once for all three joins.
     """
     details = talk_details.select("id", "description", "duration", "publishedAt")
-    docs = left_join_keyed(talk_list.select("id", "slug", "speakers", "title", "url"), details, "id")
-    docs = left_join_keyed(docs, collect_sorted(talk_tags, "id", "tag", "tags"), "id")
+    children = [(details, "id"), (collect_sorted(talk_tags, "id", "tag", "tags"), "id")]
     cols = [F.col("id").alias("_id")] + [F.col(c) for c in schemas.TALK_FIELDS[1:]] + [F.col("tags")]
     if related_videos is not None:
-        docs = left_join_keyed(docs, collect_sorted(related_videos, "id", "related_id", "related"), "id")
+        children.append((collect_sorted(related_videos, "id", "related_id", "related"), "id"))
         cols.append(F.col("related"))
-    return docs.select(*cols)
+    return left_join_all(talk_list.select("id", "slug", "speakers", "title", "url"), children, "id").select(*cols)
 
 
 def talk_rows(talk_list: DataFrame, talk_details: DataFrame) -> DataFrame:
@@ -182,8 +181,7 @@ def talks_full(with_video: DataFrame, picks: DataFrame, view_counts: DataFrame)
     :func:`watch_next_picks` and ``view_counts`` of :func:`talk_view_counts`.
     Drops related, yt_title, yt_snippet and yt_statistics.
     """
-    out = left_join_keyed(with_video, picks, "slug")
-    out = left_join_keyed(out, view_counts, "slug")
+    out = left_join_all(with_video, [(picks, "slug"), (view_counts, "slug")], "slug")
     base = [c for c in schemas.TALK_FIELDS] + ["tags", "yt_id", "watch_next"]
     return out.select(*base, statistics_struct().alias("statistics"))
 

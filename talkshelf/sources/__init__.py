@@ -1,13 +1,14 @@
 """Reading raw inputs and writing documents."""
 
 from talkshelf.sources.tables import Tables, read_csv_strings, read_json_records, read_table
-from talkshelf.sources.documents import write_documents, write_json_lines
+from talkshelf.sources.documents import store, write_documents, write_json_lines
 
 __all__ = [
     "Tables",
     "read_csv_strings",
     "read_json_records",
     "read_table",
+    "store",
     "write_documents",
     "write_json_lines",
 ]

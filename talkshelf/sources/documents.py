@@ -28,3 +28,9 @@ def write_documents(
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write records as JSON Lines part files; null fields are left out."""
     df.write.mode(mode).json(path)
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write a table as Parquet to ``path``, replacing earlier output, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,14 +8,22 @@ across tasks unless a record may span lines.
 from __future__ import annotations
 
 import os
-from functools import cached_property
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talkshelf import schemas
 
 
+# Stands for an empty field without quotes while a file is parsed, so that it
+# can be told from a quoted empty string. No text field holds it.
+_NO_VALUE = "\x00no value\x00"
+
+
 def read_csv_strings(
     spark: SparkSession,
     path: str | list[str],
@@ -24,23 +32,39 @@ def read_csv_strings(
     escape: str = '"',
     multiline: bool = False,
 ) -> DataFrame:
-    """Read CSV files with a header row into all-string columns.
-
-    A doubled quote inside a quoted value is a literal quote (``escape='"'``);
-    pass ``escape='\\\\'`` for files written with backslash escapes. Quoted
-    values with line breaks need ``multiline=True``; such files are read whole
-    by one task each, so keep it off for files that do not need it. An empty
-    field is null.
+    """Read CSV files with a header row into the string columns of ``schema``.
+
+    Fields are found by their header name in each file, so files may order
+    their columns differently and hold further ones; a missing column is an
+    error. A doubled quote inside a quoted value is a literal quote
+    (``escape='"'``); pass ``escape='\\\\'`` for files written with backslash
+    escapes. Quoted values with line breaks need ``multiline=True``; such
+    files are read whole by one task each, so keep it off for files that do
+    not need it. An empty field is null without quotes and the empty string
+    with them.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
+    reader = (
+        spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", escape)
         .option("multiLine", multiline)
+        .option("nullValue", _NO_VALUE)
         .option("mode", "PERMISSIVE")
-        .csv(path)
     )
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda f: tuple(spark.read.option("quote", '"').option("header", True).csv(f).columns), files))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        if header:
+            layouts.setdefault(header, []).append(file)
+    parts = []
+    for header, same in layouts.items():
+        if missing := [c for c in schema.names if c not in header]:
+            raise ValueError(f"{same[0]} has no column {', '.join(missing)}")
+        strings = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        parts.append(reader.schema(strings).csv(same).select(*[F.col(f"`{c}`") for c in schema.names]))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def read_json_records(
