@@ -6,7 +6,8 @@ partitions), combines stored and new rows, saves the combined buckets to the
 shared checkpoint folder, and then overwrites just those buckets with
 dynamic partition overwrite. Untouched buckets are never rewritten, and a
 task lost mid-way is re-run from the saved rows rather than from a table
-that is being replaced.
+that is being replaced. The number of buckets is stored with the table when it
+is first written, and later calls use that number.
 """
 
 from __future__ import annotations
@@ -39,6 +40,14 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).drop("bucket")
 
 
+def _stored_buckets(spark: SparkSession, path: str, buckets: int) -> int:
+    """The bucket count of the table at ``path``; a new table takes and stores ``buckets``."""
+    note = f"{path}/_buckets"
+    if not table_exists(spark, note):
+        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.json(note)
+    return spark.read.schema("buckets int").json(f"{note}/*.json").first().buckets
+
+
 def upsert(
     spark: SparkSession,
     path: str,
@@ -51,11 +60,13 @@ def upsert(
 
     ``combine`` receives stored and new rows of the touched buckets (with a
     ``bucket`` column and an ``__new`` flag) and returns the rows to keep,
-    with the stored columns and ``bucket``.
+    with the stored columns and ``bucket``. ``buckets`` counts for a new table only.
     """
     checkpoint_dir(spark)
+    existing = table_exists(spark, path)
+    buckets = _stored_buckets(spark, path, buckets)
     new = new_rows.withColumn("bucket", bucket_of(key, buckets)).withColumn("__new", F.lit(True))
-    if table_exists(spark, path):
+    if existing:
         # The schema is declared because a table whose first rows were none has no file to infer it from.
         touched = [r.bucket for r in new.select("bucket").distinct().collect()]
         stored = spark.read.schema(new.drop("__new").schema).parquet(path)

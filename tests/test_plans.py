@@ -32,3 +32,17 @@ def test_scalar_attachments_use_no_nested_loop(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     for df in (analytics.approx_top_tags(spark, base), analytics.ranked_keyword_search(spark, base)):
         assert "NestedLoopJoin" not in _plan(df)
+
+
+def test_talk_rows_are_shuffled_once_for_all_joins_on_id(spark):
+    from talkshelf.plans.talks import build_talks
+    from tests.golden import frames
+
+    g = frames(spark)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(build_talks(g["talk_list"], g["talk_details"], g["talk_tags"], g["related_videos"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 4

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from talkshelf import schemas
 from talkshelf.plans import talks
 from talkshelf.sources import read_csv_strings, read_json_records, read_table, write_documents, write_json_lines
@@ -81,3 +83,40 @@ def test_validation_splits_every_row_once(spark, data_dir, scratch_dir):
     assert clean + rejected == total and rejected > 0
     reasons = {r[0] for r in spark.read.parquet(os.path.join(scratch_dir, "rejected")).select("reason").distinct().collect()}
     assert reasons <= {"null_id", "bad_id", "null_slug", "repeat"}
+
+
+def test_csv_fields_are_found_by_header_name(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "talk_tags.csv")
+    os.mkdir(folder)
+    for name, text in (("a", 'tag,note,id\n"a ""b"", \\c\nd",x,1\n,x,2\n"",x,3\n'), ("b b", "id,tag\n4, e \n"), ("c", "id,tag\n")):
+        with open(os.path.join(folder, f"{name}.csv"), "w") as f:
+            f.write(text)
+    got = read_csv_strings(spark, folder, schemas.TALK_TAGS, multiline=True).collect()
+    assert sorted(map(tuple, got)) == [("1", 'a "b", \\c\nd'), ("2", None), ("3", ""), ("4", " e ")]
+    with pytest.raises(ValueError, match="slug"):
+        read_csv_strings(spark, folder, schemas.TALK_LIST)
+
+
+def test_csv_with_backslash_escapes(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "tags.csv")
+    with open(path, "w") as f:
+        f.write('id,tag\n1,"a \\"b\\""\n')
+    assert read_csv_strings(spark, path, schemas.TALK_TAGS, escape="\\").first().tag == 'a "b"'
+
+
+def test_stored_chain_equals_each_job(spark, data_dir, scratch_dir):
+    from talkshelf.jobs import chain
+    from talkshelf.plans import speakers as speakers_plan
+    from talkshelf.plans import talks as talks_plan
+    from tests.oracle import assert_same
+
+    base, out = os.path.join(data_dir, "odd"), os.path.join(scratch_dir, "catalogue")
+    first = sorted(map(tuple, chain.refresh_catalogue(spark, base, out).collect()))
+    assert sorted(map(tuple, chain.refresh_catalogue(spark, base, out).collect())) == first and len(first) == 8
+    for name, sql in {
+        "build_talks": talks_plan.BUILD_TALKS_SQL, "attach_video_stats": talks_plan.ATTACH_VIDEO_STATS_SQL,
+        "watch_next": talks_plan.WATCH_NEXT_SQL, "talks_full": talks_plan.TALKS_FULL_SQL,
+        "solo_speakers": speakers_plan.SOLO_SPEAKERS_SQL, "speaker_talks": speakers_plan.SPEAKER_TALKS_SQL,
+        "speaker_video_stats": speakers_plan.SPEAKER_VIDEO_STATS_SQL, "speakers_full": speakers_plan.SPEAKERS_FULL_SQL,
+    }.items():
+        assert_same(spark.read.parquet(os.path.join(out, name)), base, sql)
