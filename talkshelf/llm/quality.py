@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from talkshelf.llm.words import BLANK_SEPARATED, Words, mix, window_hashes, words
 
+#: Finds a word in a text.
+WORD = r"[^\x20\x09-\x0D]"
 #: Buckets of hashed word shapes.
 BUCKETS = 256
 
@@ -130,9 +132,9 @@ def score_quality(documents: DataFrame, sample_rows: int = 10_000) -> DataFrame:
 
     ``posterior`` is the probability of a good text given the heuristics' votes,
     ``score`` that of the trained scorer; ``keep`` holds from 0.5 on. Votes are
-    counted over all documents; the scorer is fitted on about ``sample_rows`` of
-    them, chosen by a hash of the text. Null and empty texts are scored as texts
-    without any marks of poor quality. Repeated rows are scored alike; an empty
+    counted over all documents; the scorer is fitted on at most ``sample_rows``
+    distinct texts with words, chosen by their hash. Null and empty texts are
+    scored as texts without any marks of poor quality. Repeated rows are scored alike; an empty
     table gives an empty result.
     """
 
@@ -150,13 +152,22 @@ def score_quality(documents: DataFrame, sample_rows: int = 10_000) -> DataFrame:
             for part in words(batch.column("text"), BLANK_SEPARATED):
                 n_words, measures, features = measures_and_shapes(part)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(good[vote_patterns(n_words, measures)]), pa.array([f.tobytes() for f in features.astype(np.float32)], pa.binary())],
-                    names=["posterior", "features"],
+                    [
+                        batch.column("place").slice(part.first_row, len(n_words)),
+                        pa.array(good[vote_patterns(n_words, measures)]), pa.array([f.tobytes() for f in features.astype(np.float32)], pa.binary()),
+                    ],
+                    names=["place", "posterior", "features"],
                 )
 
-    share = min(1.0, sample_rows / max(1, int(counted["n"].sum())))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)) + (share == 1)
-    sample = documents.select("text").filter(chosen).mapInArrow(describe, "posterior double, features binary").toPandas()
+    # Texts come in the order of their hash. A hash limit that some more than sample_rows distinct texts pass keeps the rest from being sorted.
+    worded = documents.select("text", F.xxhash64("text").alias("place")).filter(F.col("text").rlike(WORD))
+    distinct = worded.agg(F.approx_count_distinct("place")).first()[0]
+    share = min(1.0, (1.5 * sample_rows + 100) / max(1, distinct))
+    nearby = worded.filter(F.pmod("place", F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
+    sample = (
+        nearby.mapInArrow(describe, "place long, posterior double, features binary")
+        .orderBy(F.pmod("place", F.lit(1 << 30)), "place", "features").limit(sample_rows).toPandas()
+    )
     width = BUCKETS + len(MEASURES)
     features = np.frombuffer(b"".join(sample["features"]), np.float32).reshape(-1, width).astype(float)
     weights = fit_logistic(features, sample["posterior"].to_numpy(float))

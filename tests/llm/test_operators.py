@@ -201,6 +201,17 @@ def test_quality_classifier_on_held_out_labels(spark, data_dir):
     assert sum(good) / len(good) > 0.97 and sum(poor) / len(poor) < 0.2
 
 
+def test_quality_sample_is_bounded_and_takes_each_text_once(spark, monkeypatch):
+    fitted, fit = [], quality.fit_logistic
+    monkeypatch.setattr(quality, "fit_logistic", lambda features, labels: fitted.append(features) or fit(features, labels))
+    texts = [None] * 300 + [" \n"] * 50 + ["the same words again"] * 200 + [" ".join(["word"] * i + ["END"]) for i in range(1, 101)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert quality.score_quality(documents, sample_rows=40).count() == len(texts)
+    quality.score_quality(documents)
+    assert [len(f) for f in fitted] == [40, 101]
+    assert all(f.any(axis=1).all() for f in fitted)
+
+
 def test_toxicity_finds_misspelled_terms_and_quotation(spark):
     trie = toxicity.Trie({b"idiot": (3.0, False), b"lowe": (2.0, True)})
     assert trie.exact(b"idiot") == 3 and trie.exact(b"lowering") == 2 and trie.exact(b"idiots") == 0
