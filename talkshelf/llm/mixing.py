@@ -37,18 +37,21 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
     size; what is above goes to the other sources by weight until none is above.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weighted = totals.withColumn("weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (number % len(weights) + 1).cast("int")))
+    numbered = totals.withColumn("number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("number") % len(weights) + 1).cast("int"))
+    weighted = numbered.withColumn("weight", weight)
     # Sources reach their limits in order of limit / weight. If those before a source are at their limits, the rest
-    # shares what is left; the first source whose share stays within its limit ends the list of full ones.
+    # shares what is left; the first source whose share stays within its limit ends the list of full ones. Sources that
+    # reach their limits together are taken by number, as the share of a later one counts the earlier ones as full.
     limit = F.col("source_size") * most_copies
-    order = Window.orderBy(limit / F.col("weight"), F.col("source").asc_nulls_last())
+    order = Window.orderBy(limit / F.col("weight"), "number")
     before, everything = order.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     share = (F.sum("source_size").over(everything) - F.coalesce(F.sum(limit).over(before), F.lit(0))) / (
         F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     )
     shared = weighted.withColumn("limit", limit.cast("double")).withColumn("share", share)
-    open_share = F.min(F.when(F.col("share") * F.col("weight") <= F.col("limit"), F.struct(F.col("limit") / F.col("weight"), "share"))).over(everything)
+    is_open = F.col("share") * F.col("weight") <= F.col("limit")
+    open_share = F.min(F.when(is_open, F.struct(F.col("limit") / F.col("weight"), "number", "share"))).over(everything)
     return shared.select(
         "source", "source_size", F.least("limit", F.coalesce(open_share["share"] * F.col("weight"), F.col("limit"))).alias("target")
     )

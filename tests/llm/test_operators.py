@@ -13,7 +13,7 @@ import pytest
 from talkshelf.llm import quality, toxicity
 from talkshelf.llm.decontamination import benchmark_hits
 from talkshelf.llm.exact_duplicates import exact_duplicates
-from talkshelf.llm.mixing import mix_sources
+from talkshelf.llm.mixing import mix_sources, source_targets
 from talkshelf.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from talkshelf.llm.personal_data import anchors, find_personal_data, personal_spans
 from talkshelf.llm.repeated_lines import without_repeated_lines
@@ -103,13 +103,8 @@ def test_repeated_lines(documents, rows):
     assert sum(r[2] for r in got.values()) > 5
 
 
-def test_mix_reaches_capped_targets(documents, rows):
-    got = mix_sources(documents).collect()
-    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, mix_sources(documents).collect()), key=repr)
-    size = {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t, *_ in rows}
-    totals = Counter()
-    for i, _, source, *_ in rows:
-        totals[source] += size[i]
+def filled_targets(totals):
+    """Targets by weights 1, 2, 3 in turn, where full sources pass on what is above three times their size."""
     weights = {s: n % 3 + 1 for n, s in enumerate(sorted(totals, key=lambda s: (s is None, s)))}
     targets, free, left = {}, set(totals), sum(totals.values())
     while over := [s for s in free if left * weights[s] / sum(weights[x] for x in free) > 3 * totals[s]]:
@@ -118,6 +113,24 @@ def test_mix_reaches_capped_targets(documents, rows):
             free.discard(s)
             left -= targets[s]
     targets |= {s: left * weights[s] / sum(weights[x] for x in free) for s in free}
+    return targets
+
+
+@pytest.mark.parametrize("sizes", [(100, 200, 300), (50,) * 6, (10, 20, 300, 10, 20, 3000), (1, 2, 3, 1, 2, 3, 900), (0, 0, 5)])
+def test_targets_of_tied_sources(spark, sizes):
+    totals = {None if i == 4 else f"s{i}": size for i, size in enumerate(sizes)}
+    got = source_targets(spark.createDataFrame(list(totals.items()), "source string, size long")).collect()
+    assert {r.source: r.target for r in got} == pytest.approx(filled_targets(totals))
+
+
+def test_mix_reaches_capped_targets(documents, rows):
+    got = mix_sources(documents).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, mix_sources(documents).collect()), key=repr)
+    size = {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t, *_ in rows}
+    totals = Counter()
+    for i, _, source, *_ in rows:
+        totals[source] += size[i]
+    targets = filled_targets(totals)
     taken = Counter()
     for r in got:
         assert r["size"] == size[r.doc_id] and r.taken in (0, *(k * r["size"] for k in (1, 2, 3)))
