@@ -32,17 +32,20 @@ _QUOTES = re.compile("[\"“”„«»]")
 
 
 class Trie:
-    """Terms as nested dicts of byte values; a term's node holds its weight under None, a stem's also True under -1."""
+    """Terms as nested dicts of byte values; a node holds the weight of a whole word under None, that of a stem under -1."""
 
     def __init__(self, terms: dict[bytes, tuple[float, bool]]):
         self.root: dict = {}
         for term, (weight, stem) in terms.items():
-            node = self.root
-            for byte in term:
-                node = node.setdefault(byte, {})
-            node[None] = max(weight, node.get(None, weight))
-            if stem:
-                node[-1] = True
+            self.add(term, weight, stem)
+
+    def add(self, term: bytes, weight: float, stem: bool) -> None:
+        """A term may be added both as a whole word and as a stem."""
+        node = self.root
+        for byte in term:
+            node = node.setdefault(byte, {})
+        kind = -1 if stem else None
+        node[kind] = max(weight, node.get(kind, weight))
 
     def exact(self, word: bytes) -> float:
         """Weight of the heaviest term that equals the word or begins it; 0 if none does."""
@@ -50,8 +53,7 @@ class Trie:
         for i, byte in enumerate(word):
             if (node := node.get(byte)) is None:
                 return best
-            if None in node and (-1 in node or i == len(word) - 1):
-                best = max(best, node[None])
+            best = max(best, node.get(-1, 0.0), node.get(None, 0.0) if i == len(word) - 1 else 0.0)
         return best
 
     def within_one_edit(self, word: bytes) -> float:
@@ -63,7 +65,7 @@ class Trie:
         best, states = 0.0, [(self.root, 0, 0, 0)]
         while states:
             node, at, edits, depth = states.pop()
-            if at == len(word) and None in node and -1 not in node and depth >= LEAST_FUZZY:
+            if at == len(word) and None in node and depth >= LEAST_FUZZY:
                 best = max(best, node[None])
             if at < len(word) and (after := node.get(word[at])) is not None:
                 states.append((after, at + 1, edits, depth + 1))
@@ -83,14 +85,16 @@ class Matcher:
 
     MOST_WORDS = 2_000_000
 
-    def __init__(self, terms: dict[bytes, tuple[float, bool]]):
-        self._trie = Trie(terms)
+    def __init__(self, terms: tuple[tuple[bytes, float, bool], ...]):
+        self._trie = Trie({})
+        for term in terms:
+            self._trie.add(*term)
         # A word within one edit of a term has the term's first or second half unchanged, at its own start or end.
-        whole = [t for t, (_, stem) in terms.items() if not stem and len(t) >= LEAST_FUZZY]
-        stems = [t for t, (_, stem) in terms.items() if stem]
+        whole = [t for t, _, stem in terms if not stem and len(t) >= LEAST_FUZZY]
+        stems = [t for t, _, stem in terms if stem]
         either = [re.escape(t) for t in stems] + [re.escape(t[: len(t) // 2]) for t in whole]
         ends = [re.escape(t[len(t) // 2 :]) + b"$" for t in whole]
-        short = [re.escape(t) + b"$" for t, (_, stem) in terms.items() if not stem and len(t) < LEAST_FUZZY]
+        short = [re.escape(t) + b"$" for t, _, stem in terms if not stem and len(t) < LEAST_FUZZY]
         self._starts = re.compile(b"|".join(either + short)) if either + short else None
         self._ends = re.compile(b"|".join(ends)) if ends else None
         self._lengths = {n for t in whole for n in (len(t) - 1, len(t), len(t) + 1)}
@@ -131,7 +135,7 @@ class Matcher:
 @cache
 def _matcher(terms: tuple) -> Matcher:
     """One per worker process and lexicon."""
-    return Matcher({t: (w, stem) for t, w, stem in terms})
+    return Matcher(terms)
 
 
 def match_features(part: Words, matcher: Matcher) -> np.ndarray:
@@ -157,8 +161,9 @@ def learn_lexicon(texts: DataFrame, least_documents: int = 4, least_share: float
 
     A term occurs in at least ``least_documents`` toxic documents and the share
     ``least_share`` of them, and of the documents with it at least the share
-    ``purity`` is toxic. A stem replaces the longer terms that it covers, unless
-    one word makes up most of its occurrences.
+    ``purity`` is toxic. A stem replaces the longer stems that it covers, unless
+    one word makes up most of its occurrences. The whole words that it covers stay,
+    as only they tell how a misspelled word should read.
     """
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,17 +194,17 @@ def learn_lexicon(texts: DataFrame, least_documents: int = 4, least_share: float
     rows = sorted(pure.toPandas().itertuples(index=False), key=lambda r: (len(r.term), not r.stem, r.term))
     single = {bytes(r.term)[:n]: r.toxic for r in sorted(rows, key=lambda r: r.toxic) if not r.stem for n in range(LEAST_STEM, len(r.term))}
     rows = [r for r in rows if not r.stem or single.get(bytes(r.term), 0) < 0.9 * r.toxic]
-    kept: dict[bytes, tuple[float, bool]] = {}
+    kept: list[tuple[bytes, float, bool]] = []
     support: dict[bytes, int] = {}
     for row in rows:
         term = bytes(row.term)
         shorter = next((term[:n] for n in range(LEAST_STEM, len(term) + 1) if support.get(term[:n], 0)), None)
-        if shorter is None:
+        if shorter is None or not row.stem:
             weight = float(np.log((row.toxic + 0.5) / (row.clean + 0.5)))
-            kept[term] = (max(weight, 0.1), bool(row.stem))
+            kept.append((term, max(weight, 0.1), bool(row.stem)))
             if row.stem:
                 support[term] = row.toxic
-    return [(t, w, s) for t, (w, s) in kept.items()]
+    return kept
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> DataFrame:

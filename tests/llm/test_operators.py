@@ -240,6 +240,18 @@ def test_toxicity_finds_misspelled_terms_and_quotation(spark):
     assert got[900] > got[901] == got[902] == got[903]
 
 
+def test_toxicity_finds_misspelled_forms_of_inflected_terms(spark):
+    rng = random.Random(2)
+    text = lambda *more: " ".join([*rng.choices(["sun", "moon", "river", "stone", "cloud", "tree"], k=30), *more])
+    forms = ["idiot", "idiots", "idiotic"]
+    rows = [(i, text(forms[i // 4 % 3]) if i % 4 == 0 else text(), int(i % 4 == 0)) for i in range(240)]
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int")
+    extra = [(900, text()), (901, text("ideot")), (902, text("1diot")), (903, text("idjotic")), (904, text("idiotically"))]
+    documents = spark.createDataFrame([r[:2] for r in rows] + extra, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in toxicity.score_toxicity(documents, labels).collect()}
+    assert min(got[i] for i in (901, 902, 903, 904)) > got[900]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
