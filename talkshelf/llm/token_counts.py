@@ -1,14 +1,11 @@
-"""Token counts from a transducer that is compiled while it reads.
+"""Token counts from a memo of words.
 
-A subword tokenizer never joins characters across blanks, so its counting is
-a finite-state transducer with one state between words: the path of a word
-leads back to that state, and its last transition carries the number of tokens
-that the word emits. Paths are compiled when a word first occurs, by asking the
-tokenizer itself, and found again by the word's hash.
+A subword tokenizer that splits at blanks never joins characters across them, so
+a text has as many tokens as its words together. The tokenizer counts a word when
+it first occurs; later the count is found by the word's hash.
 
-As every piece of text that ends at a blank starts and ends in the same state,
-its map is a plain number, and the maps of pieces compose by addition. Long texts
-are cut into such pieces, so memory doesn't grow with a text's length.
+Long texts are cut at blanks into pieces whose counts are added, so memory doesn't
+grow with a text's length.
 """
 
 from __future__ import annotations
@@ -24,10 +21,10 @@ from pyspark.sql import DataFrame
 from talkshelf.llm.words import BLANK_SEPARATED, SLICE_BYTES, text_buffers, words
 
 
-class WordTransducer:
-    """Number of tokens per word, compiled on demand from a tokenizer file."""
+class WordCounts:
+    """Number of tokens per word, counted on demand with a tokenizer file."""
 
-    #: Compiled words that are kept; beyond, compilation starts anew.
+    #: Words that are remembered; beyond, only those of the current texts stay.
     MOST_WORDS = 2_000_000
 
     def __init__(self, path: str):
@@ -39,7 +36,7 @@ class WordTransducer:
         self._tokenizer.no_padding()
         self._hashes, self._counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
-    def emitted(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
+    def tokens(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
         """Tokens of each distinct word, given by hash and place in ``data``; ``hashes`` ascend."""
         place = np.searchsorted(self._hashes, hashes)
         known = np.zeros(len(hashes), bool)
@@ -60,9 +57,9 @@ class WordTransducer:
 
 
 @cache
-def _transducer(path: str) -> WordTransducer:
+def _word_counts(path: str) -> WordCounts:
     """One per worker process."""
-    return WordTransducer(path)
+    return WordCounts(path)
 
 
 def cut_long_texts(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -103,7 +100,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 2048) -> Dat
             totals = np.zeros(batch.num_rows, np.int64)
             for part in words(pieces, BLANK_SEPARATED, lower=False):
                 distinct, first, place = np.unique(part.hashes, return_index=True, return_inverse=True)
-                tokens = _transducer(tokenizer).emitted(distinct, part.starts[first], part.ends[first], part.data)[place]
+                tokens = _word_counts(tokenizer).tokens(distinct, part.starts[first], part.ends[first], part.data)[place]
                 sums = np.concatenate([[0], np.cumsum(tokens)])[part.bounds]
                 np.add.at(totals, rows[part.first_row : part.first_row + len(part.bounds) - 1], np.diff(sums))
             yield pa.RecordBatch.from_arrays(
