@@ -5,7 +5,8 @@ times: the certain copies that the ratio of target to source size gives to
 all, and one more for a random part of the documents. That part is chosen by
 order sampling: documents are ranked by their random odds u / (1 - u) divided by
 the odds p / (1 - p) of being included, and the lowest ranks are taken until the
-source's target is filled.
+source's target is filled. All documents of a source have the same p, so each is
+as likely to be taken as any other, and ranks rise with u.
 
 Ranks are cut into narrow ranges whose sizes are summed first. Only the one
 range per source in which its target is reached is sorted by document, so a
