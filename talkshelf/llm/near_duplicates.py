@@ -23,7 +23,9 @@ all compared, so no link between classes is lost.
 
 A common segment that is empty in both sets says nothing and is not joined on.
 Small sets, where that could be the only one, are sketched several times with
-other hashes, which keeps the chance to miss a pair below one in a billion.
+other hashes, which keeps the chance to miss a pair below one in a billion. The
+smallest sets, which similar ones leave by one element at most, are joined on
+what is common to both instead, which misses none.
 """
 
 from __future__ import annotations
@@ -51,18 +53,24 @@ def largest_difference(total_size: int, similarity: int) -> int:
     return total_size * (100 - similarity) // (100 + similarity)
 
 
+def smallest_sets(similarity: int) -> int:
+    """Greatest size of which a similar set lacks one element at most."""
+    return -(-200 // max(1, 100 - similarity)) - 1
+
+
 def size_bands(similarity: int) -> list[tuple[int, int, int, int]]:
     """(least size, greatest size, segments, repeats) per band, for sets up to 2**40 elements.
 
     A band serves the pairs whose larger set lies between the last band's
     greatest size and its own; the least size is that of the smallest partner.
+    Pairs of the smallest sets need no band.
     """
-    out, above = [], 0
+    out, above = [], smallest_sets(similarity)
     while above < 1 << 40:
         greatest = int(above * BAND_GROWTH) + 1
         least = -(-(above + 1) * similarity // 100)
         differences = largest_difference(2 * greatest, similarity)
-        repeats = 4 if greatest < 25 else 3 if greatest < 60 else 2 if greatest < 200 else 1
+        repeats = 5 if greatest < 20 else 4 if greatest < 30 else 3 if greatest < 60 else 2 if greatest < 200 else 1
         if differences:  # else only equal sets are similar
             out.append((least, greatest, differences + 1, repeats))
         above = greatest
@@ -98,6 +106,15 @@ def segment_parities(grams: np.ndarray, bands: list[tuple[int, int, int, int]])
             yield np.bitwise_xor.reduceat(values, first), segment[first] * np.uint64(1024) + np.uint64(band * 8 + repeat)
 
 
+def common_parts(grams: np.ndarray, similarity: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The XORs of all that one of the smallest sets can have in common with a similar one, numbered unlike segments."""
+    n = len(grams)
+    if n <= smallest_sets(similarity) and 100 * n >= similarity * (n + 1):
+        whole = np.bitwise_xor.reduce(grams, keepdims=True)
+        parts = np.concatenate([whole, whole ^ grams]) if 100 * (n - 1) >= similarity * n else whole
+        yield parts, np.full(len(parts), 7, np.uint64)
+
+
 _ZERO = np.zeros(1, np.int64)
 
 
@@ -157,7 +174,7 @@ def profiler(ngram: int, similarity: int):
                     if (xors[-1], sums[-1]) in seen:
                         continue
                     seen.add((xors[-1], sums[-1]))
-                    for parity, place in segment_parities(grams, bands):
+                    for parity, place in (*common_parts(grams, similarity), *segment_parities(grams, bands)):
                         parities.append(parity)
                         places.append(place)
                         lengths[-1] += len(parity)

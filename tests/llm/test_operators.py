@@ -76,6 +76,14 @@ def test_near_duplicate_classes(documents, rows, ngram, similarity):
     assert got == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_very_short_near_duplicates(spark):
+    # made-up words; those of one text have hashes in the same half, under several hash functions
+    texts = ["w1181 w1171 w819 w8 w22", "w575 w1914 w844 w101 w796", "w646 w434 w1220 w1784 w1399"]
+    rows = [(10 * i + n, " ".join(t.split()[:5 - n])) for i, t in enumerate(texts) for n in (0, 1)]
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), ngram=1, similarity=80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i // 10 * 10 for i, _ in rows}
+
+
 def test_exact_duplicates(documents, rows):
     plain = {i: re.sub(r"[\x20\x09-\x0D]", "", t or "") for i, t, *_ in rows}
     groups = defaultdict(list)
