@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talkshelf.llm.collocations import collocations
 from talkshelf.llm.decontamination import benchmark_hits
 from talkshelf.llm.exact_duplicates import exact_duplicates
 from talkshelf.llm.mixing import mix_sources
@@ -14,8 +15,10 @@ from talkshelf.llm.near_duplicates import near_duplicate_classes
 from talkshelf.llm.personal_data import find_personal_data
 from talkshelf.llm.quality import score_quality
 from talkshelf.llm.repeated_lines import without_repeated_lines
+from talkshelf.llm.sharding import assign_shards
 from talkshelf.llm.token_counts import count_tokens
 from talkshelf.llm.toxicity import score_toxicity
+from talkshelf.llm.vector_clusters import cluster_vectors
 from talkshelf.llm.web_archives import read_archives, write_archives
 from talkshelf.session import scratch_path
 
@@ -91,3 +94,24 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
     scores = score_toxicity(documents, labels.filter(~held_out), sample_rows=20_000)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 firmest phrases of two to four words in each language of the documents."""
+    return collocations(_table(spark, base, "documents"), longest=4, least=30, top=2000, contained=80)
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of each embedding after three rounds of moving 16 centroids, with a hash of its centroid."""
+    clusters = cluster_vectors(_table(spark, base, "embeddings"), "vec_id", "embedding", dimensions=64, clusters=16, rounds=3)
+    return clusters.select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+
+
+def sharded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The place of each document in eight shards of nearly equal size."""
+    return assign_shards(_table(spark, base, "documents"), shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
