@@ -6,8 +6,10 @@ import itertools
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from talkshelf.operators import ranked
 from talkshelf.operators.expand import repeat_rows
 from talkshelf.operators.lookup import batched_lookup
 from talkshelf.operators.minhash import similar_pairs
@@ -62,6 +64,37 @@ def test_most_alike_sets_equal_naive(spark):
     assert got == want
 
 
+def best_partners(lists, k, jaccard=False):
+    """All pairs scored in plain Python: (key, rank) to (other, score)."""
+    want = {}
+    for a, own in lists.items():
+        scores = []
+        for b, theirs in lists.items():
+            common = own.keys() & theirs.keys()
+            if a != b and common:
+                scores.append((-len(common) / len(own.keys() | theirs.keys()) if jaccard else -sum(own[e] * theirs[e] for e in common), b))
+        want |= {(a, rank): (b, -score) for rank, (score, b) in enumerate(sorted(scores)[:k], 1)}
+    return want
+
+
+@pytest.mark.parametrize("jaccard,k", [(False, 1), (False, 3), (True, 2)])
+def test_best_partners_of_long_lists_equal_naive(spark, monkeypatch, jaccard, k):
+    monkeypatch.setattr(ranked, "FIRST_BLOCK", 5)
+    monkeypatch.setattr(ranked, "BLOCK_GROWTH", 2)
+    rnd = random.Random(6)
+    elements = [f"e{i:02d}" for i in range(60)]
+    lists = {f"k{i:03d}": dict.fromkeys(rnd.sample(elements, rnd.choice([1, 2, 4, 9, 12, 25])), 1) for i in range(90)}
+    for key in rnd.sample(sorted(lists), 20):
+        lists[key][rnd.choice(elements)] = 3
+    # two keys that share 40 elements, many keys alike but for one element, and equal ones
+    lists |= {"long1": dict.fromkeys(elements[:40], 1), "long2": dict.fromkeys(elements[:41], 1)}
+    lists |= {f"near{i}": dict.fromkeys([*elements[20:50], f"own{i}"], 1) for i in range(15)}
+    lists |= {f"same{i}": dict.fromkeys(elements[5:30], 2) for i in range(5)}
+    occurrences = spark.createDataFrame([(key, e, w) for key, own in lists.items() for e, w in own.items()], "k string, e string, w long")
+    got = top_k_shared(occurrences, "k", "e", "w", k=k, jaccard=jaccard).collect()
+    assert {(r["k"], r["rank"]): (r["other_k"], r["score"]) for r in got} == best_partners(lists, k, jaccard)
+
+
 def test_repeat_rows_spreads_large_counts(spark):
     df = spark.createDataFrame([("x", 5), ("y", 1), ("z", 0), ("big", 70001)], "v string, n long")
     out = repeat_rows(df, "n", index="i", chunk=1000)
