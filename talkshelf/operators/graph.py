@@ -48,7 +48,7 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-6,
     max_rounds: int = 200,
 ) -> DataFrame:
     """PageRank with dangling mass spread evenly; ranks sum to 1.
@@ -113,28 +113,46 @@ def _saved(df: DataFrame) -> DataFrame:
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest vertex id of each vertex's undirected component.
 
-    Each round every root hooks to its smallest neighbour, takes that
-    neighbour's own choice, and the edges are rewritten to the new roots.
-    Edges inside a component vanish, so the graph shrinks until no edge is
-    left; there is no limit on the rounds. The edges are kept in files, whose
-    size Spark knows, so that it joins the last, small rounds without shuffles.
+    Each round gives the vertices new random priorities. A vertex picks the
+    first in priority among its neighbours and itself, takes over that one's own
+    pick, and the edges are rewritten to the picks. Edges inside a component
+    vanish, and a constant share of the vertices does in every round, whatever the shape
+    of the graph: the number of rounds grows with the logarithm of its size.
+    Every round's picks are kept in files, each a fraction of the last, and put
+    together backwards at the end. As Spark knows their size, it joins the small
+    ones without shuffles.
     """
-    labels = vertices.select("id", F.col("id").alias("component"))
     links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    rounds: list[DataFrame] = []  # (src, root, low): low is the smallest id that src stands for
+    smallest = lambda picks: picks.groupBy("root").agg(F.min("low").alias("low"))
     while True:
         links = _saved(links.filter("src != dst").distinct())
         if links.isEmpty():
-            return labels
-        hooks = links.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
-        roots = _saved(
-            hooks.join(hooks.select(F.col("src").alias("low"), F.col("low").alias("root")), "low").select("src", "root")
-        )
-        moved = roots.select(F.col("src").alias("component"), F.col("root").alias("__root"))
-        labels = labels.join(moved, "component", "left").select("id", F.coalesce("__root", "component").alias("component"))
+            break
+        ranked = lambda c: F.struct(F.xxhash64(F.lit(len(rounds)), c).alias("priority"), F.col(c).alias("id"))
+        picks = links.groupBy("src").agg(F.min(ranked("dst")).alias("near")).select("src", F.least("near", ranked("src"))["id"].alias("pick"))
+        roots = picks.join(picks.select(F.col("src").alias("pick"), F.col("pick").alias("root")), "pick").select("src", "root")
+        if rounds:
+            roots = roots.join(smallest(rounds[-1]).withColumnRenamed("root", "src"), "src")
+        else:
+            roots = roots.withColumn("low", F.col("src"))
+        roots = _saved(roots)
+        rounds.append(roots)
+        moved = roots.select("src", "root")
         links = (
-            links.join(roots, "src").select(F.col("root").alias("from"), F.col("dst").alias("src"))
-            .join(roots, "src").select(F.col("from").alias("src"), F.col("root").alias("dst"))
+            links.join(moved, "src").select(F.col("root").alias("from"), F.col("dst").alias("src"))
+            .join(moved, "src").select(F.col("from").alias("src"), F.col("root").alias("dst"))
         )
+    labels = None
+    for roots in reversed(rounds):
+        ends = smallest(roots)
+        if labels is not None:  # roots that went on to merge have their label from later rounds
+            ends = ends.join(labels.withColumnRenamed("id", "root"), "root", "left").select("root", F.coalesce("component", "low").alias("low"))
+        labels = _saved(roots.select("src", "root").join(ends, "root").select(F.col("src").alias("id"), F.col("low").alias("component")))
+    ids = vertices.select("id")
+    if labels is None:
+        return ids.withColumn("component", F.col("id"))
+    return ids.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def hop_distances(vertices: DataFrame, edges: DataFrame, source: str, max_rounds: int | None = None) -> DataFrame:

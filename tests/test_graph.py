@@ -1,12 +1,14 @@
-"""PageRank against a numpy power iteration run to full convergence."""
+"""PageRank against a numpy power iteration run to full convergence, components against union-find."""
 
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 
 from talkshelf.jobs import related
+from talkshelf.operators import graph
 from tests.oracle import duck
 
 
@@ -37,3 +39,32 @@ def test_pagerank_matches_dense_solution(spark, data_dir):
     assert len(got) == n
     assert abs(sum(got.values()) - 1.0) < 1e-6
     assert max(abs(got[v] - r[i]) / r[i] for v, i in idx.items()) < 1e-4
+
+
+def test_components_of_chains_and_random_graphs(spark, monkeypatch):
+    saves, save = [], graph._saved
+    monkeypatch.setattr(graph, "_saved", lambda df: saves.append(1) or save(df))
+    rnd = random.Random(9)
+    # a chain of rising ids, a star, a ring, random links, and vertices without any
+    links = [(i, i + 1) for i in range(10_000)] + [(20_000, 20_000 + i) for i in range(300)]
+    links += [(30_000 + i, 30_000 + (i + 1) % 50) for i in range(50)]
+    links += [(40_000 + rnd.randrange(500), 40_000 + rnd.randrange(500)) for _ in range(300)]
+    parent = {i: i for i in range(40_600)}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    for a, b in links:
+        a, b = find(a), find(b)
+        parent[max(a, b)] = min(a, b)
+    edges = spark.createDataFrame([(b, a) if rnd.random() < 0.5 else (a, b) for a, b in links], "src long, dst long")
+    got = graph.connected_components(spark.range(40_600), edges).collect()
+    assert {r.id: r.component for r in got} == {i: find(i) for i in parent} and len(got) == len(parent)
+    assert len(saves) < 3 * 30  # three tables a round
+
+
+def test_components_without_edges(spark):
+    got = graph.connected_components(spark.range(3), spark.createDataFrame([(1, 1)], "src long, dst long")).collect()
+    assert sorted(map(tuple, got)) == [(0, 0), (1, 1), (2, 2)]
