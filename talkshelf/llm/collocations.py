@@ -29,7 +29,7 @@ from talkshelf.llm.words import Words, byte_class, window_hashes, words
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 WORD_BYTES = byte_class(b" \t" + PIECE_ENDS)
 #: Words that are counted together before they leave a task's Python process.
-STRETCH = 1 << 20
+STRETCH = 1 << 18
 #: Bits of the bitmap of frequent words and pairs. Its size doesn't depend on any table.
 BITMAP_BITS = 1 << 26
 
