@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkshelf.llm.storage import saved
+from talkshelf.llm.storage import saved, without
 from talkshelf.llm.words import ALPHANUMERIC, Words, window_hashes, words
 
 #: Words of a shingle; a shorter window is one shingle.
@@ -163,5 +163,4 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10)
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``documents`` in which no window of ``benchmark`` occurs; rows without doc_id stay."""
-    hit = benchmark_hits(documents, benchmark, window).filter("n_hit > 0 and doc_id is not null").select("doc_id")
-    return documents.join(hit, "doc_id", "left_anti").select(documents.columns)
+    return without(documents, benchmark_hits(documents, benchmark, window).filter("n_hit > 0"))

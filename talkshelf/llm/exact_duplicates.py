@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talkshelf.llm.storage import without
+
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -19,7 +21,7 @@ BLANKS = r"[\x20\x09-\x0D]+"
 def exact_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row of ``documents`` (doc_id, text, any others).
 
-    Null texts count as empty. Of equal texts the row with the most code points
+    doc_id is a number. Null texts count as empty. Of equal texts the row with the most code points
     in its original text stays, then that with the smallest doc_id; a row
     without doc_id stays only if all of its group lack one. Of repeated rows
     with the same doc_id each is returned, and all that match the kept one are
@@ -62,5 +64,4 @@ def without_exact_duplicates(documents: DataFrame) -> DataFrame:
     The row that stays is that of :func:`exact_duplicates`. Rows without doc_id
     can't be told apart and all stay; so do repeated rows of a kept doc_id.
     """
-    dropped = exact_duplicates(documents).filter("not kept and doc_id is not null").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    return without(documents, exact_duplicates(documents).filter("not kept"))

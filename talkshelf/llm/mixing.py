@@ -106,8 +106,7 @@ def mix_sources(
 
 def mixed_corpus(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_copies: int = 3, seed: int = 17) -> DataFrame:
     """The rows of ``documents`` as often as :func:`mix_sources` takes them, numbered in the column ``copy``; rows without doc_id are left out."""
-    copies = mix_sources(documents, weights, most_copies, seed).filter("copies > 0").dropDuplicates(["doc_id"])
-    return (
-        documents.drop("copy").join(copies.select("doc_id", "copies"), "doc_id")
-        .select(*[c for c in documents.columns if c != "copy"], F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    )
+    mix = mix_sources(documents, weights, most_copies, seed).filter("copies > 0").dropDuplicates(["doc_id"])
+    copies = saved(mix.select(F.col("doc_id").alias("__id"), F.col("copies").alias("__copies")), "copies")
+    taken = documents.drop("copy").join(copies, F.col("doc_id") == F.col("__id"))
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "__copies"))).drop("__id", "__copies")

@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkshelf.llm.storage import saved
+from talkshelf.llm.storage import saved, without
 from talkshelf.llm.words import BLANK_SEPARATED, Words, mix, window_hashes, words
 from talkshelf.operators.graph import connected_components
 
@@ -265,7 +265,7 @@ def _verified(pairs: DataFrame, grams: DataFrame, similarity: int) -> DataFrame:
 def near_duplicate_classes(documents: DataFrame, ngram: int = 5, similarity: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text, any others).
 
-    Words are separated by ASCII blanks and compared with A-Z as a-z. Two
+    doc_id is a whole number. Words are separated by ASCII blanks and compared with A-Z as a-z. Two
     documents link when their sets of ``ngram``-word shingles have a Jaccard
     similarity of at least ``similarity`` percent; a text with fewer words is
     one shingle. ``component_id`` is the smallest doc_id that links reach.
@@ -351,5 +351,4 @@ def near_duplicate_classes(documents: DataFrame, ngram: int = 5, similarity: int
 
 def without_near_duplicates(documents: DataFrame, ngram: int = 5, similarity: int = 80) -> DataFrame:
     """``documents`` with the row of smallest doc_id of each class of near-duplicates; rows without doc_id stay."""
-    others = near_duplicate_classes(documents, ngram, similarity).filter("doc_id != component_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    return without(documents, near_duplicate_classes(documents, ngram, similarity).filter("doc_id != component_id"))

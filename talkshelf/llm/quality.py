@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talkshelf.llm.storage import without
 from talkshelf.llm.words import BLANK_SEPARATED, Words, mix, window_hashes, words
 
 #: Finds a word in a text.
@@ -191,5 +192,4 @@ def score_quality(documents: DataFrame, sample_rows: int = 10_000) -> DataFrame:
 
 def without_poor_quality(documents: DataFrame, sample_rows: int = 10_000) -> DataFrame:
     """The rows of ``documents`` that the classifier keeps; rows without doc_id stay."""
-    rejected = score_quality(documents, sample_rows).filter("not keep and doc_id is not null").select("doc_id")
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+    return without(documents, score_quality(documents, sample_rows).filter("not keep"))

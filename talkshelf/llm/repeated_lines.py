@@ -1,6 +1,6 @@
 """Lines that many documents repeat: kept in one document and dropped from the others.
 
-Lines are compared by the hash of their normalised form. The hashes are
+Lines are compared by a 128-bit hash of their normalised form. The hashes are
 range-partitioned and sorted by document and position, so that one pass over
 the sorted rows meets a line's verdict first and its occurrences after it.
 What comes back to the documents is a compressed bitmap of line positions,
@@ -24,9 +24,9 @@ SPREAD = 16
 def line_key(line: Column) -> Column:
     """A line without outer ASCII blanks and with A-Z as a-z."""
     line = F.btrim(line, F.lit(BLANKS))
-    # lower() is much faster than translate(), and the same unless there are capitals outside ASCII
-    other_capitals = line.rlike(r"[\p{javaUpperCase}\p{javaTitleCase}&&[^A-Z]]")
-    return F.when(other_capitals, F.translate(line, string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.lower(line))
+    # lower() is much faster than translate(), and the same within ASCII
+    ascii_only = F.octet_length(line) == F.length(line)
+    return F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def _lines(text: Column) -> Column:
@@ -45,19 +45,19 @@ def dropped_line_bitmaps(documents: DataFrame, least_length: int = 20, least_doc
         .select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(_lines(F.col("text"))).alias("position", "line"))
         .select("doc_id", "version", "position", line_key(F.col("line")).alias("key"))
         .filter(F.length("key") >= least_length)
-        .select(F.xxhash64("key").alias("line"), "doc_id", "version", "position")
+        .select(F.xxhash64("key").alias("line"), F.xxhash64(F.lit(1), "key").alias("more"), "doc_id", "version", "position")
     )
     lines = saved(lines, "lines")
     common = (
-        lines.groupBy("line", "doc_id").agg(F.lit(1).alias("one"))
-        .groupBy("line").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
+        lines.groupBy("line", "more", "doc_id").agg(F.lit(1).alias("one"))
+        .groupBy("line", "more").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
         .filter(F.col("documents") >= least_documents)
     )
     verdicts = common.select(
-        "line", F.explode(F.expr(f"sequence(0L, {SPREAD - 1}L)")).alias("part"), "keeper"
+        "line", "more", F.explode(F.expr(f"sequence(0L, {SPREAD - 1}L)")).alias("part"), "keeper"
     )
     occurrences = lines.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)))
-    in_order = Window.partitionBy("line", "part").orderBy(F.col("doc_id").asc_nulls_first(), "position")
+    in_order = Window.partitionBy("line", "more", "part").orderBy(F.col("doc_id").asc_nulls_first(), "position")
     dropped = (
         occurrences.unionByName(verdicts, allowMissingColumns=True)
         .repartitionByRange("line", "part")
@@ -97,7 +97,7 @@ def without_repeated_lines(documents: DataFrame, least_length: int = 20, least_d
         ) == 0,
     )
     return joined.select(
-        *[F.col(f"d.{c}") for c in own],
+        *[F.col(f"d.`{c}`") for c in own],
         F.when(F.col("b.dropped").isNull(), text).otherwise(F.array_join(kept, "\n")).alias("text"),
         (F.regexp_count(text, F.lit("\n")) + 1).cast("long").alias("n_lines"),
         F.coalesce("b.n_dropped", F.lit(0)).alias("n_dropped"),

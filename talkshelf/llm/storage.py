@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from talkshelf.session import scratch_path
 
@@ -17,3 +18,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose doc_id is not in ``dropped`` (doc_id, any others); rows without doc_id stay.
+
+    The ids are written first. Spark then knows their size, and unless they are
+    very many it needs no shuffle of the texts to leave them out.
+    """
+    ids = saved(dropped.select(F.col("doc_id").alias("__dropped")).filter("__dropped is not null"), "dropped")
+    return documents.join(ids, F.col("doc_id") == F.col("__dropped"), "left_anti")
