@@ -6,10 +6,10 @@ are counted. A shorter phrase is the beginning of all windows that start with
 it, so ROLLUP gets the counts of all lengths from the one table of windows.
 
 Most windows of a corpus are rare, and a phrase is never more frequent than the
-words and word pairs in it. A first pass counts hashes of these and leaves a
-bitmap of the frequent ones. Windows end before the first rare pair, which makes
-most of them short and alike. The bitmap may let rare pairs through, which costs
-rows but changes no result.
+shorter runs of words in it. So hashes of words and pairs are counted first, then
+those of triples of frequent pairs, and leave a bitmap of the frequent ones.
+Windows end where a run would be rare, which makes most of them short and alike.
+The bitmap may let rare runs through, which costs rows but changes no result.
 """
 
 from __future__ import annotations
@@ -30,8 +30,10 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 WORD_BYTES = byte_class(b" \t" + PIECE_ENDS)
 #: Words that are counted together before they leave a task's Python process.
 STRETCH = 1 << 18
-#: Bits of the bitmap of frequent words and pairs. Its size doesn't depend on any table.
+#: Bits of the bitmap of frequent runs of words. Its size doesn't depend on any table.
 BITMAP_BITS = 1 << 26
+#: Bits of the hashes that are counted; short ones take less room in the shuffle.
+HASH_BITS = 40
 
 _ENDS_PIECE = ~byte_class(PIECE_ENDS)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -77,23 +79,45 @@ def stretches(column: pa.Array) -> Iterator[Stretch]:
         yield _stretch(parts)
 
 
-def _pairs(stretch: Stretch) -> np.ndarray:
-    """The hash of each word with the next; only meaningful where one follows."""
-    return np.append(window_hashes(stretch.hashes, 2), np.uint64(0))
+def _run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each word with the next ones, ``size`` in all; at the end of the stretch 0."""
+    runs = hashes if size == 1 else np.concatenate([window_hashes(hashes, size), np.zeros(min(size - 1, len(hashes)), np.uint64)])
+    return runs & np.uint64((1 << HASH_BITS) - 1)
 
 
-def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts to rows (hash, n) for their words and word pairs."""
-    for batch in batches:
-        for stretch in stretches(batch.column("text")):
-            for hashes in (stretch.hashes, _pairs(stretch)[stretch.follows]):
-                values, counts = np.unique(hashes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+def _frequent_runs(stretch: Stretch, bitmap: np.ndarray, size: int) -> np.ndarray:
+    """Whether the word, with ``size`` - 1 more of its piece, is a run in the bitmap."""
+    place = _run_hashes(stretch.hashes, size) & np.uint64(BITMAP_BITS - 1)
+    found = (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).view(bool)
+    return found & stretch.follows if size == 2 else found
 
 
-def frequent_bitmap(documents: DataFrame, least: int) -> np.ndarray:
-    """Bits of the hashes of all words and pairs that occur ``least`` times. At most BITMAP_BITS / 64 rows reach the driver."""
-    frequent = documents.select("text").mapInArrow(_count_hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+def _next(values: np.ndarray, step: int = 1) -> np.ndarray:
+    """The values of the words ``step`` further on, 0 beyond the last."""
+    return np.concatenate([values[step:], np.zeros(min(step, len(values)), values.dtype)])
+
+
+def _count_hashes(bitmap: np.ndarray | None):
+    """Texts to rows (hash, n) for words and pairs or, given the bitmap of those, for triples of frequent pairs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for stretch in stretches(batch.column("text")):
+                if bitmap is None:
+                    runs = [_run_hashes(stretch.hashes, 1), _run_hashes(stretch.hashes, 2)[stretch.follows]]
+                else:
+                    pair = _frequent_runs(stretch, bitmap, 2)
+                    runs = [_run_hashes(stretch.hashes, 3)[pair & _next(pair)]]
+                for hashes in runs:
+                    values, counts = np.unique(hashes, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+
+    return count
+
+
+def _bitmap(counted: DataFrame, least: int) -> np.ndarray:
+    """Bits of the hashes that occur ``least`` times. At most BITMAP_BITS / 64 rows reach the driver."""
+    frequent = counted.groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     place = F.pmod("hash", F.lit(BITMAP_BITS))
     rows = frequent.select(F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bit"), F.floor(place / 64).alias("word")).groupBy("word").agg(
         F.bit_or("bit").alias("bits")
@@ -103,6 +127,13 @@ def frequent_bitmap(documents: DataFrame, least: int) -> np.ndarray:
     return bits.view(np.uint8)
 
 
+def frequent_bitmap(documents: DataFrame, least: int) -> np.ndarray:
+    """Bits of all runs of one to three words that occur ``least`` times, and of few others."""
+    count = lambda bitmap: _bitmap(documents.select("text").mapInArrow(_count_hashes(bitmap), "hash long, n long"), least)
+    pairs = count(None)
+    return pairs | count(pairs)
+
+
 def distinct_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """(where each distinct row of the columns of small numbers first stands, how often it occurs)."""
     key, size = np.zeros(len(columns[0]), np.int64), 1
@@ -119,10 +150,6 @@ def distinct_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def _count_windows(longest: int, bitmap: np.ndarray):
     """Batches of (text, lang) to the windows of their words and how often each occurs."""
 
-    def is_frequent(hashes: np.ndarray) -> np.ndarray:
-        place = hashes & np.uint64(BITMAP_BITS - 1)
-        return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).view(bool)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang = batch.column("lang").dictionary_encode()
@@ -130,15 +157,13 @@ def _count_windows(longest: int, bitmap: np.ndarray):
                 offsets = np.concatenate([[0], stretch.ends]).astype(np.int32)
                 own = pa.StringArray.from_buffers(len(stretch.ends), pa.py_buffer(offsets), pa.py_buffer(stretch.letters)).dictionary_encode()
                 number = own.indices.to_numpy().astype(np.int64) + 1  # 0 stands for no word
-                pair = stretch.follows & is_frequent(_pairs(stretch))
-                inside, columns = is_frequent(stretch.hashes), [lang.indices.to_numpy()[stretch.row]]
+                pair = _frequent_runs(stretch, bitmap, 2)
+                triple = pair & _next(pair) & _frequent_runs(stretch, bitmap, 3)
+                # The window reaches its second word with a frequent pair, each further one with a frequent triple.
+                inside, columns = _frequent_runs(stretch, bitmap, 1), [lang.indices.to_numpy()[stretch.row]]
                 for i in range(longest):
-                    column = np.zeros(len(number), np.int64)
-                    column[: len(number) - i] = number[i:]
-                    columns.append(column * inside)
-                    reach = np.zeros(len(number), bool)
-                    reach[: len(number) - i] = pair[i:]
-                    inside = inside & reach
+                    columns.append(_next(number, i) * inside)
+                    inside = inside & (pair if i == 0 else _next(triple, i - 1))
                 first, counts = distinct_rows(columns)
                 yield pa.RecordBatch.from_arrays(
                     [

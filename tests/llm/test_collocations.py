@@ -58,7 +58,7 @@ def test_collocations(spark):
 
 def test_no_collocations(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
-    assert collocations(spark.createDataFrame([("only once here", "en"), (None, None)], "text string, lang string")).count() == 0
+    assert collocations(spark.createDataFrame([("only twice", "en"), (None, None)], "text string, lang string")).count() == 0
 
 
 def test_distinct_rows_of_wide_columns():
