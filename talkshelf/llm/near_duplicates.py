@@ -252,8 +252,12 @@ def _verified(pairs: DataFrame, grams: DataFrame, similarity: int) -> DataFrame:
     """Links (src, dst) for the pairs (a, b) of set ids that are similar on their full sets."""
     common = F.size(F.array_intersect("a_grams", "b_grams"))
     union = F.size("a_grams") + F.size("b_grams") - common
+    # Once written, Spark knows how few the pairs are and brings them to the sets instead of shuffling these.
+    pairs = saved(pairs.select("a", "b"), "pairs")
+    needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_id")
+    grams = grams.join(saved(needed, "needed"), "set_id", "left_semi")
     links = (
-        pairs.select("a", "b")
+        pairs
         .join(grams.select(F.col("set_id").alias("a"), F.col("grams").alias("a_grams")), "a")
         .join(grams.select(F.col("set_id").alias("b"), F.col("grams").alias("b_grams")), "b")
         .filter(100 * common >= similarity * union)
