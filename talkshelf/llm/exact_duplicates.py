@@ -2,9 +2,9 @@
 
 Texts are compared without their ASCII blanks. Sampled splitters
 range-partition the texts, each partition is sorted with spilling, and equal
-texts then lie side by side, where they are compared in full. Copies within
-one input block are combined before that, so a text that makes up a large
-share of all rows reaches the sort once per block, not once per copy.
+texts then lie side by side, where they are compared in full. Texts whose hash
+occurs again are first combined within each input block, so a text that makes up a
+large share of all rows reaches the sort once per block, not once per copy.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talkshelf.llm.storage import without
+from talkshelf.llm.storage import saved, without
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -28,17 +28,19 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     marked as kept. An empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
+    texts = documents.select(
+        F.regexp_replace(text, BLANKS, "").alias("content"),
+        F.struct(F.length(text).alias("chars"), (-F.col("doc_id")).alias("minus_id")).alias("row"),
+        F.spark_partition_id().alias("block"),
+    ).withColumn("digest", F.xxhash64("content"))
+    again = saved(texts.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest"), "again")
     blocks = (
-        documents.select(
-            F.regexp_replace(text, BLANKS, "").alias("content"),
-            F.struct(F.length(text).alias("chars"), (-F.col("doc_id")).alias("minus_id")).alias("row"),
-            F.spark_partition_id().alias("block"),
-        )
-        .groupBy("content", "block").agg(F.collect_list("row").alias("rows"))
-        .select("content", "rows", F.array_max("rows").alias("best"))
+        texts.join(again, "digest", "left_semi").groupBy("digest", "content", "block").agg(F.collect_list("row").alias("rows"))
+        .unionByName(texts.join(again, "digest", "left_anti").withColumn("rows", F.array("row")).drop("row"))
+        .select("digest", "content", "rows", F.array_max("rows").alias("best"))
     )
     # Splitters are sampled to the driver, so they hold the beginning and a hash of a text, not all of it.
-    blocks = blocks.withColumn("head", F.substring("content", 1, 32)).withColumn("digest", F.xxhash64("content"))
+    blocks = blocks.withColumn("head", F.substring("content", 1, 32))
     equal = Window.partitionBy("head", "digest", "content")
     groups = (
         blocks.repartitionByRange("head", "digest")
