@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkshelf.session import checkpoint_dir, scratch_path
+from talkshelf.session import checkpoint_dir, saved_table
 
 
 def _partitions(df: DataFrame) -> int:
@@ -105,9 +105,7 @@ def pagerank(
 
 
 def _saved(df: DataFrame) -> DataFrame:
-    path = scratch_path(df.sparkSession, "graph")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return saved_table(df, "graph")
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:

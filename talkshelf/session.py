@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -83,6 +83,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
 
 
+def saved_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh scratch path and read it back, so that it is computed once and Spark knows its size."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _count():
     n = 0
     while True:

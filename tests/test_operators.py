@@ -6,10 +6,11 @@ import itertools
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from talkshelf.operators import ranked
+from talkshelf.operators import ranked, substring
 from talkshelf.operators.expand import repeat_rows
 from talkshelf.operators.lookup import batched_lookup
 from talkshelf.operators.minhash import similar_pairs
@@ -31,6 +32,27 @@ def test_substring_pairs_equal_naive(spark):
     assert got.count() == len(want)
 
 
+def test_hashes_do_not_depend_on_slices(monkeypatch):
+    batch = pa.RecordBatch.from_pydict({"name": ["ab", "", "é" * 40, "ab", "x"] * 9}).slice(3)
+    whole = [b.to_pydict() for b in substring._hash_names(iter([batch]))]
+    monkeypatch.setattr(substring, "SLICE_BYTES", 50)
+    assert [b.to_pydict() for b in substring._hash_names(iter([batch]))] == whole
+    assert len(set(whole[0]["hash"])) == 4
+
+
+def test_substring_pairs_of_random_texts(spark):
+    rnd = random.Random(12)
+    make = lambda longest: "".join(rnd.choices("abé𝔸 \0", k=rnd.randint(0, longest)))
+    names, texts = [make(5) for _ in range(80)], [make(40) for _ in range(300)] + ["ab" * 500]
+    got = substring_pairs(
+        spark.createDataFrame([(n,) for n in names], "n string"), "n", spark.createDataFrame([(t,) for t in texts], "t string").repartition(3), "t"
+    ).collect()
+    want = {(n, t) for n in names for t in texts if n in t}
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 500
+    nothing = spark.createDataFrame([], "n string")
+    assert substring_pairs(nothing, "n", nothing.withColumnRenamed("n", "t"), "t").count() == 0
+
+
 def test_shared_scores_and_pruned_top_k_equal_naive(spark):
     rnd = random.Random(3)
     rows = []
