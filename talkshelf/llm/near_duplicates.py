@@ -234,7 +234,7 @@ def _side(sets: DataFrame, name: str, *more: str) -> DataFrame:
 
 
 def _full_sets(sets: DataFrame, documents: DataFrame, profiles: DataFrame, ngram: int) -> DataFrame:
-    """(set_id, grams) of the given sets, made anew from one text of each."""
+    """(set_id, size, part, grams) of the given sets, made anew from one text of each; ``part`` holds a quarter of the grams."""
     chosen = sets.select("set_id").join(profiles.select("set_id", "doc_id"), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,25 +242,36 @@ def _full_sets(sets: DataFrame, documents: DataFrame, profiles: DataFrame, ngram
             for part in words(batch.column("text"), BLANK_SEPARATED):
                 grams = list(ngram_sets(part, ngram))
                 ids = batch.column("set_id").slice(part.first_row, len(grams))
-                yield pa.RecordBatch.from_arrays([ids, _lists(_joined(grams), [len(g) for g in grams])], names=["set_id", "grams"])
+                parts = [g[g & np.uint64(3) == 0] for g in grams]
+                sizes = [len(g) for g in grams]
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(sizes, pa.int64()), _lists(_joined(parts), [len(p) for p in parts]), _lists(_joined(grams), sizes)],
+                    names=["set_id", "size", "part", "grams"],
+                )
 
     texts = documents.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["set_id"])
-    return saved(texts.select("set_id", "text").mapInArrow(full, "set_id long, grams array<long>"), "grams")
+    return saved(texts.select("set_id", "text").mapInArrow(full, "set_id long, size long, part array<long>, grams array<long>"), "grams")
 
 
 def _verified(pairs: DataFrame, grams: DataFrame, similarity: int) -> DataFrame:
-    """Links (src, dst) for the pairs (a, b) of set ids that are similar on their full sets."""
+    """Links (src, dst) for the pairs (a, b) of set ids that are similar on their full sets.
+
+    Sets that only share a passage mostly differ too much in a quarter of
+    their grams already, so the rest of these is only fetched for few pairs.
+    """
+
+    def side(name: str, *columns: str) -> DataFrame:
+        return grams.select(F.col("set_id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+
     common = F.size(F.array_intersect("a_grams", "b_grams"))
-    union = F.size("a_grams") + F.size("b_grams") - common
+    differences = F.size("a_part") + F.size("b_part") - 2 * F.size(F.array_intersect("a_part", "b_part"))
+    may_link = differences * (100 + similarity) <= (F.col("a_size") + F.col("b_size")) * (100 - similarity)
     # Once written, Spark knows how few the pairs are and brings them to the sets instead of shuffling these.
     pairs = saved(pairs.select("a", "b"), "pairs")
-    needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_id")
-    grams = grams.join(saved(needed, "needed"), "set_id", "left_semi")
+    close = saved(pairs.join(side("a", "size", "part"), "a").join(side("b", "size", "part"), "b").filter(may_link).select("a", "b", "a_size", "b_size"), "close")
     links = (
-        pairs
-        .join(grams.select(F.col("set_id").alias("a"), F.col("grams").alias("a_grams")), "a")
-        .join(grams.select(F.col("set_id").alias("b"), F.col("grams").alias("b_grams")), "b")
-        .filter(100 * common >= similarity * union)
+        close.join(side("a", "grams"), "a").join(side("b", "grams"), "b")
+        .filter(100 * common >= similarity * (F.col("a_size") + F.col("b_size") - common))
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
     return saved(links, "links")
