@@ -2,13 +2,17 @@
 
 from talkshelf.sources.tables import Tables, read_csv_strings, read_json_records, read_table
 from talkshelf.sources.documents import store, write_documents, write_json_lines
+from talkshelf.sources.versions import collection_versions, read_version, write_version
 
 __all__ = [
     "Tables",
+    "collection_versions",
     "read_csv_strings",
     "read_json_records",
     "read_table",
+    "read_version",
     "store",
     "write_documents",
     "write_json_lines",
+    "write_version",
 ]
