@@ -4,9 +4,10 @@ Every source has a target size in words. A document is taken a whole number of
 times: the certain copies that the ratio of target to source size gives to
 all, and one more for a random part of the documents. That part is chosen by
 order sampling: documents are ranked by their random odds u / (1 - u) divided by
-the odds p / (1 - p) of being included, and the lowest ranks are taken until the
-source's target is filled. All documents of a source have the same p, so each is
-as likely to be taken as any other, and ranks rise with u.
+their odds of being included, and the lowest ranks are taken until the source's
+target is filled. The odds grow with the logarithm of a document's size, as a
+fragment of a few words teaches less than a whole text. A factor that is common
+to a source's odds changes no order, so it needn't be known.
 
 Ranks are cut into narrow ranges whose sizes are summed first. Only the one
 range per source in which its target is reached is sorted by document, so a
@@ -67,20 +68,19 @@ def mix_sources(
     document and ``taken`` the words that makes. Targets are those of
     :func:`source_targets`. The random numbers are hashes of doc_id, text size
     and ``seed``, so reruns agree; repeated rows share their fate. Documents
-    without words are taken as often as others but add nothing. Rows with a null
+    without words may be taken like others but add nothing. Rows with a null
     source are a source of their own. An empty table gives an empty result.
     """
     sized = saved(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     targets = source_targets(sized, weights, most_copies)
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     per_copy = F.when(F.col("t.source_size") > 0, F.col("target") / F.col("t.source_size")).otherwise(0.0)
-    # A share just below or above a whole number of copies has odds near infinity or 0, which the rank allows for.
-    odds = F.greatest(F.col("part"), F.lit(1e-12)) / F.greatest(1 - F.col("part"), F.lit(1e-12))
+    odds = F.log(F.col("size") + 2.0)
     ranked = (
         sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-        .select("doc_id", "d.source", "size", "source_size", "target", F.floor(per_copy).alias("whole"), (per_copy - F.floor(per_copy)).alias("part"), uniform.alias("u"))
-        # within a source the ranks rise with u, which fills the ranges evenly
-        .withColumn("rank", F.col("u") / (1 - F.col("u")) / odds).withColumn("range", F.floor(F.col("u") * RANGES))
+        .select("doc_id", "d.source", "size", "source_size", "target", F.floor(per_copy).alias("whole"), (uniform / (1 - uniform) / odds).alias("rank"))
+        # rises with the rank and lies between 0 and 1
+        .withColumn("range", F.floor(F.col("rank") / (1 + F.col("rank")) * RANGES))
     )
     up_to = Window.partitionBy("source").orderBy("range")
     ranges = (

@@ -18,6 +18,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -46,14 +47,14 @@ def _segments(payload: bytes, size: int) -> list[bytes]:
     return [*out, payload[start:]]
 
 
-def page_records(page_id: str | None, url: str | None, html: str | None, response: str | None, segment_bytes: int) -> list[str]:
+def page_records(page_id: str | None, url: str | None, html: str | None, response: str | None, segment_bytes: int, date: str) -> list[str]:
     """The records of one page, without their final line ends. ``response``: the page that a revisit refers to."""
     payload = (html or "").encode()
     name = f"<urn:page:{quote(page_id, safe='')}>" if page_id is not None else "<urn:page>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: {len(payload)}{END}"
     parts = [b""] if response is not None else _segments(payload, segment_bytes)
     head = [
-        "WARC/1.1", f"WARC-Type: {'response' if response is None else 'revisit'}", f"WARC-Record-ID: {name}",
+        "WARC/1.1", f"WARC-Type: {'response' if response is None else 'revisit'}", f"WARC-Record-ID: {name}", f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{_base32(hashlib.sha1(payload).digest())}", "Content-Type: application/http; msgtype=response",
     ]
     if url is not None:
@@ -65,20 +66,25 @@ def page_records(page_id: str | None, url: str | None, html: str | None, respons
     head.append(f"Content-Length: {len(http) + len(parts[0])}")
     records = ["\r\n".join(head) + END + http + parts[0].decode()]
     for number, part in enumerate(parts[1:], 2):
-        head = ["WARC/1.1", "WARC-Type: continuation", f"WARC-Record-ID: {name[:-1]}:{number}>", f"WARC-Segment-Origin-ID: {name}", f"WARC-Segment-Number: {number}"]
+        head = [
+            "WARC/1.1", "WARC-Type: continuation", f"WARC-Record-ID: {name[:-1]}:{number}>", f"WARC-Date: {date}",
+            f"WARC-Segment-Origin-ID: {name}", f"WARC-Segment-Number: {number}",
+        ]
         if number == len(parts):
             head.append(f"WARC-Segment-Total-Length: {len(http) + len(payload)}")
         records.append("\r\n".join([*head, f"Content-Length: {len(part)}"]) + END + part.decode())
     return records
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment_bytes: int = 16 << 20) -> None:
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment_bytes: int = 16 << 20, captured: datetime | None = None) -> None:
     """Write a WARC record for every row of ``pages`` (page_id, url, html, any others) to gzip archives in a new folder.
 
     The payload is the html; null counts as empty. Of pages with equal payloads
     of at least ``least_bytes`` bytes, that with the smallest page_id is the
     response and the others revisit it. A page without page_id is a response.
+    ``captured`` is the date of all records, by default the time of the call.
     """
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     digest = F.sha1(F.encode(F.coalesce("html", F.lit("")), "UTF-8"))
     repeated = saved(
         pages.filter(F.coalesce(F.octet_length("html"), F.lit(0)) >= least_bytes).select(digest.alias("digest"), "page_id")
@@ -94,7 +100,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment_by
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 rows = zip(*(c.to_pylist() for c in batch.slice(first, 200).columns))
-                found = [r for row in rows for r in page_records(*row, segment_bytes)]
+                found = [r for row in rows for r in page_records(*row, segment_bytes, date)]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["value"])
 
     known.mapInArrow(records, "value string").write.option("lineSep", END).option("compression", "gzip").text(path)
@@ -135,19 +141,24 @@ class ArchiveReader:
         self._left -= len(data)
         if self._http:
             self._http = False
-            page["total"] = int(self._fields(piece)["content-length"])
-        else:
-            page["sha1"].update(data)
-            page["seen"] += len(data)
-            page["held"].append(data)
-            page["held_bytes"] += len(data)
-        last = page["record_type"] == "revisit" or page["seen"] == page["total"]
-        if last or page["held_bytes"] >= self._chunk_bytes:
-            yield {
-                **{k: page[k] for k in ("page_id", "record_type", "refers_to", "chunk")}, "payload": b"".join(page["held"]), "last": last, "payload_bytes": page["total"],
-                "payload_digest": page["declared"] if page["record_type"] == "revisit" else _base32(page["sha1"].digest()), "declared_digest": page["declared"],
-            }
-            page.update(chunk=page["chunk"] + 1, held=[], held_bytes=0)
+            page["total"], data = int(self._fields(piece)["content-length"]), b""
+        start = 0
+        while True:
+            part = data[start : start + self._chunk_bytes - page["held_bytes"]]
+            start += len(part)
+            page["sha1"].update(part)
+            page["seen"] += len(part)
+            page["held"].append(part)
+            page["held_bytes"] += len(part)
+            last = page["record_type"] == "revisit" or page["seen"] == page["total"]
+            if last or page["held_bytes"] == self._chunk_bytes:
+                yield {
+                    **{k: page[k] for k in ("page_id", "record_type", "refers_to", "chunk")}, "payload": b"".join(page["held"]), "last": last, "payload_bytes": page["total"],
+                    "payload_digest": page["declared"] if page["record_type"] == "revisit" else _base32(page["sha1"].digest()), "declared_digest": page["declared"],
+                }
+                page.update(chunk=page["chunk"] + 1, held=[], held_bytes=0)
+            if start == len(data):
+                return
 
 
 CHUNK_SCHEMA = (
@@ -157,7 +168,7 @@ CHUNK_SCHEMA = (
 
 
 def read_archives(spark: SparkSession, path: str, chunk_bytes: int = 1 << 20) -> DataFrame:
-    """The pages of archives that :func:`write_archives` wrote, in chunks of their payload.
+    """The pages of archives that :func:`write_archives` wrote, in chunks of at most ``chunk_bytes`` of their payload.
 
     A row has page_id, record_type, refers_to, the chunk's number and its part of
     the payload. ``payload_digest`` is the SHA-1 in base32 of the payload up to

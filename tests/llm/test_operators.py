@@ -148,6 +148,15 @@ def test_mix_reaches_capped_targets(documents, rows):
         assert abs(taken[source] - target) <= max(size.values()) / 2 + 1
 
 
+def test_mix_prefers_longer_documents(spark):
+    # A third of the words of source b is taken, so most of its documents are left out.
+    rows = [(i, "word " * (2 if i % 2 else 200), "a" if i < 1000 else "b") for i in range(4000)]
+    got = [r for r in mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), (1000, 1), 3).collect() if r.source == "b"]
+    assert sum(r.taken for r in got) == pytest.approx(got[0].target, abs=200)
+    part = {size: sum(r.copies for r in got if r["size"] == size) / sum(r["size"] == size for r in got) for size in (2, 200)}
+    assert part[2] < part[200]
+
+
 def test_benchmark_hits(spark, documents, rows):
     word = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     texts = [t for _, t, *_ in rows if t and 50 < len(t) < 5000]
@@ -204,8 +213,11 @@ def test_archives_round_trip(spark, scratch_dir):
     pages = spark.createDataFrame([(i, "http://x/\r\n\r\n" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
     path = os.path.join(scratch_dir, "archives")
     write_archives(pages, path, segment_bytes=100)
+    written = "".join(r.value for r in spark.read.option("wholetext", True).text(path).collect())
+    assert written.count("WARC-Date: 20") == written.count("WARC-Record-ID: ") > len(html)
     payloads, kinds = defaultdict(bytes), {}
     for r in sorted(read_archives(spark, path, chunk_bytes=50).collect(), key=lambda r: r.chunk):
+        assert len(r.payload) == 50 or r.last
         payloads[int(r.page_id)] += r.payload
         if r.last:
             kinds[int(r.page_id)] = (r.record_type, r.refers_to)
