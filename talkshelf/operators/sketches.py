@@ -2,20 +2,16 @@
 
 Distinct counts use HyperLogLog sketches (Apache DataSketches, held as one
 binary value per task) and quantiles Spark's approximate percentile, both
-merged from per-task partial states. Frequent items use
-Misra-Gries summaries: each task keeps at most ``capacity`` counters over
-its rows, and summing the per-task counters gives every value's count to
-within n / (capacity + 1), where n is the number of rows.
+merged from per-task partial states. So are the sketches that count frequent
+items.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(df: DataFrame, column: str, metric: str, lg_k: int = 16) -> DataFrame:
@@ -44,47 +40,19 @@ def approx_quantiles(df: DataFrame, column: str, qs: list[float], accuracy: int
     ).select(F.col("__z.q").alias("q"), F.col("__z.value").alias("value")).filter(F.col("value").isNotNull())
 
 
-def _misra_gries(capacity: int, column: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        n = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            n += len(values)
-            for value, c in values.value_counts().items():
-                counters[value] = counters.get(value, 0) + int(c)
-            if len(counters) > capacity:
-                # Decrement every counter by the (capacity+1)-th largest and
-                # drop the ones that reach zero; each decrement removes one
-                # occurrence from at least capacity+1 values at once.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {v: c - cut for v, c in counters.items() if c > cut}
-        rows = [(v, c) for v, c in counters.items()] + [(None, n)]
-        yield pd.DataFrame(rows, columns=["value", "count"])
-
-    return summarize
-
-
 def frequent_items(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
     """(value, estimate): values whose count may reach ``support`` * n.
 
     Every value with count >= support * n is returned, none with count below
-    (support - error) * n, and each estimate is within error * n below the
+    (support - error) * n, and each estimate is within error * n above the
     true count. One pass over the rows; the state per task is bounded by
-    1 / error counters.
+    a few counters per 1 / error.
     """
-    capacity = int(1 / error) + 1
-    summary = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _misra_gries(capacity, column), T.StructType([
-            T.StructField("value", T.StringType()), T.StructField("count", T.LongType())
-        ])
+    # The sketch errs by 3.5 / (counters) of all rows at most, and no more than 1 / (support - error) values can qualify.
+    tracked, most = math.ceil(3.5 / error), min(math.ceil(1 / (support - error)), math.ceil(3.5 / error))
+    top = df.select(F.col(column).cast("string").alias("value")).filter("value is not null").agg(
+        F.expr(f"approx_top_k(value, {most}, {tracked})").alias("top"), F.count("*").alias("n")
     )
-    merged = summary.groupBy("value").agg(F.sum("count").alias("estimate"))
-    # The merged summary holds at most tasks * capacity rows, so one window
-    # over all of it is bounded; it carries the total row count to each value.
-    total = F.max(F.when(F.col("value").isNull(), F.col("estimate"))).over(Window.partitionBy(F.lit(0)))
-    return (
-        merged.withColumn("__n", total)
-        .filter(F.col("value").isNotNull() & (F.col("estimate") >= F.lit(support - error) * F.col("__n")))
-        .select("value", "estimate")
+    return top.select(F.explode("top").alias("t"), "n").filter(F.col("t.count") >= F.lit(support) * F.col("n")).select(
+        F.col("t.item").alias("value"), F.col("t.count").alias("estimate")
     )

@@ -106,6 +106,7 @@ def test_csv_with_backslash_escapes(spark, scratch_dir):
 
 def test_stored_chain_equals_each_job(spark, data_dir, scratch_dir):
     from talkshelf.jobs import chain
+    from talkshelf.sources import read_version
     from talkshelf.plans import speakers as speakers_plan
     from talkshelf.plans import talks as talks_plan
     from tests.oracle import assert_same
@@ -119,4 +120,4 @@ def test_stored_chain_equals_each_job(spark, data_dir, scratch_dir):
         "solo_speakers": speakers_plan.SOLO_SPEAKERS_SQL, "speaker_talks": speakers_plan.SPEAKER_TALKS_SQL,
         "speaker_video_stats": speakers_plan.SPEAKER_VIDEO_STATS_SQL, "speakers_full": speakers_plan.SPEAKERS_FULL_SQL,
     }.items():
-        assert_same(spark.read.parquet(os.path.join(out, name)), base, sql)
+        assert_same(read_version(spark, os.path.join(out, name)), base, sql)
