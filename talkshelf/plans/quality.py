@@ -26,9 +26,13 @@ def completeness_report(
 
     Whether a document's tag or related list is null depends only on whether
     its id has such rows, so the report joins distinct ids instead of
-    building the lists.
+    building the lists. Of the texts only whether they are null is joined.
     """
-    rows = talk_rows(talk_list, talk_details)
+
+    def emptied(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.select(*keys, *[F.when(F.col(c).isNotNull(), "").alias(c) for c in rows.columns if c not in keys])
+
+    rows = talk_rows(emptied(talk_list, "id", "slug"), emptied(talk_details, "id"))
     has_tags = talk_tags.filter(F.col("id").isNotNull()).select("id").distinct().withColumn("__t", F.lit(1))
     has_rel = related_videos.filter(F.col("id").isNotNull()).select("id").distinct().withColumn("__r", F.lit(1))
     rows = left_join_keyed(left_join_keyed(rows, has_tags, "id"), has_rel, "id")

@@ -49,25 +49,26 @@ def ranked_keyword_search(
     terms = sorted(set(w.lower() for w in _words(query)))
     if not terms or limit < 1:
         raise ValueError("query needs at least one word and limit must be positive")
+
+    def counted(rows: DataFrame, text: str) -> DataFrame:
+        """``rows`` with the number of words of a text, and of each term in it, in place of the text."""
+        with_words = rows.withColumn("__w", description_words(F.coalesce(text, F.lit(""))))
+        found = [F.size("__w") - F.size(F.array_remove("__w", t)) for t in terms]
+        return with_words.withColumn("__n", F.array(F.size("__w"), *found)).drop("__w")
+
+    # Words are counted where the texts are read, so that only numbers are shuffled.
+    described = counted(talk_details.select("id", "description"), "description").select("id", F.col("__n").alias("__d"))
+    sums = [F.coalesce(F.sum(F.col("__d")[i]), F.lit(0)) for i in range(len(terms) + 1)]
     docs = (
-        talk_list.filter(F.col("slug").isNotNull())
-        .join(talk_details.select("id", "description"), "id", "left")
-        .groupBy("slug")
-        .agg(
-            F.max("title").alias("title"),
-            F.concat_ws(" ", F.max("title"), F.concat_ws(" ", F.collect_list("description"))).alias("__text"),
-        )
+        talk_list.filter(F.col("slug").isNotNull()).join(described, "id", "left")
+        .groupBy("slug").agg(F.max("title").alias("title"), F.array(*sums).alias("__d"))
     )
-    words = docs.select("slug", "title", description_words("__text").alias("__w"))
-    n_docs, avg_len = words.agg(F.count("*"), F.avg(F.size("__w"))).first()
+    docs = counted(docs, "title").withColumn("__n", F.zip_with("__n", "__d", lambda a, b: a + b))
+    n_docs, avg_len = docs.agg(F.count("*"), F.avg(F.col("__n")[0])).first()
     if not n_docs:
-        return words.sparkSession.createDataFrame([], "rank int, slug string, title string, score double")
-    tf = (
-        words.select("slug", "title", F.size("__w").alias("__len"), F.explode("__w").alias("term"))
-        .filter(F.col("term").isin(terms))
-        .groupBy("slug", "title", "__len", "term")
-        .agg(F.count("*").alias("__tf"))
-    )
+        return docs.sparkSession.createDataFrame([], "rank int, slug string, title string, score double")
+    per_term = F.array(*[F.struct(F.lit(t).alias("term"), F.col("__n")[i].alias("__tf")) for i, t in enumerate(terms, 1)])
+    tf = docs.select("slug", "title", F.col("__n")[0].alias("__len"), F.inline(per_term)).filter("__tf > 0")
     df_ = tf.groupBy("term").agg(F.count("*").alias("__df"))
     scored = (
         tf.join(df_, "term")
