@@ -3,6 +3,7 @@
 from talkshelf.functions.counters import parse_count, leading_year
 from talkshelf.functions.text import (
     CREDIT_SEPARATOR,
+    case_folded,
     credit_names,
     description_words,
     word_shingles,
@@ -11,6 +12,7 @@ from talkshelf.functions.nested import first_uploads_playlist
 
 __all__ = [
     "CREDIT_SEPARATOR",
+    "case_folded",
     "credit_names",
     "description_words",
     "first_uploads_playlist",
