@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkshelf.llm.storage import saved, without
+from talkshelf.llm.storage import discard, saved, without
 from talkshelf.llm.words import BLANK_SEPARATED, Words, mix, window_hashes, words
 from talkshelf.operators.graph import connected_components
 
@@ -274,7 +274,9 @@ def _verified(pairs: DataFrame, grams: DataFrame, similarity: int) -> DataFrame:
         .filter(100 * common >= similarity * (F.col("a_size") + F.col("b_size") - common))
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
-    return saved(links, "links")
+    links = saved(links, "links")
+    discard(pairs, close)
+    return links
 
 
 def near_duplicate_classes(documents: DataFrame, ngram: int = 5, similarity: int = 80) -> DataFrame:
@@ -307,6 +309,9 @@ def near_duplicate_classes(documents: DataFrame, ngram: int = 5, similarity: int
     )
     fits, hamming = _within_bounds(similarity)
     grams = _full_sets(sets, documents, profiles, ngram)
+    # The keys and sketches are most of what was written. What is left to do needs only each row's set.
+    identities = saved(profiles.select("doc_id", "set_id", "size"), "identities")
+    discard(profiles)
 
     def fitting(pairs: DataFrame) -> DataFrame:
         return pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").filter(fits).withColumn("distance", hamming)
@@ -319,7 +324,8 @@ def near_duplicate_classes(documents: DataFrame, ngram: int = 5, similarity: int
     links = _verified(nearest, grams, similarity)
     labels = classes(links)
 
-    keys = members.select("key", "set_id").distinct()
+    keys = saved(members.select("key", "set_id").distinct(), "keys")
+    discard(members)
     attempt, joined = 0, True
     while joined:
         # Keys whose sets are still in different classes, each with its largest class and a set of that class as hub.
@@ -340,22 +346,26 @@ def near_duplicate_classes(documents: DataFrame, ngram: int = 5, similarity: int
         joined = 100 * found.count() > links.count()
         links, attempt = links.unionByName(found), attempt + 1
         if joined:
+            discard(labels, unsettled)
             labels = classes(links)
 
     # What hubs have not joined is compared in full: every set outside a key's largest class with all others of the key.
-    unsettled = unsettled.join(sets, "set_id")
+    compared = unsettled.join(sets, "set_id")
     more = ["key", "main", "component"]
     pairs = saved(
-        _side(unsettled.filter("component != main"), "a", *more).join(
-            _side(unsettled, "b", F.col("key").alias("b_key"), F.col("component").alias("b_component")),
+        _side(compared.filter("component != main"), "a", *more).join(
+            _side(compared, "b", F.col("key").alias("b_key"), F.col("component").alias("b_component")),
             (F.col("key") == F.col("b_key")) & (F.col("component") != F.col("b_component"))
             & ((F.col("b_component") == F.col("main")) | (F.col("a") < F.col("b"))) & fits,
         ).select("a", "b").distinct(), "pairs"
     )
+    discard(keys, unsettled)
     if not pairs.isEmpty():
+        discard(labels)
         labels = classes(links.unionByName(_verified(pairs, grams, similarity)))
+    discard(pairs, grams, sets)
 
-    classed = profiles.select("doc_id", "set_id", "size").join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select(
+    classed = identities.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "doc_id", "size", F.coalesce("component", "set_id").alias("component")
     )
     smallest = classed.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
