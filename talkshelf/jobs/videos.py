@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talkshelf import schemas
 from talkshelf.plans import talks as talk_plan
 from talkshelf.plans import videos as plan
 from talkshelf.plans import settle
 from talkshelf.session import scratch_path
-from talkshelf.sources import Tables, store, write_json_lines
+from talkshelf.sources import Tables, read_saved_responses, read_version, store, write_json_lines, write_version
 
 
 def flatten_stats_responses(spark: SparkSession, base: str) -> DataFrame:
@@ -98,3 +99,16 @@ def one_to_one_matches(spark: SparkSession, base: str, out: str | None = None) -
     """The match table with one video per talk and one talk per video, written to ``out`` and read back."""
     settled = settle.one_to_one_matches(Tables(spark, base).video_matches)
     return store(settled, out or scratch_path(spark, "one-to-one-matches"))
+
+
+def import_saved_responses(spark: SparkSession, saved: str, responses: str, broken: str, multiline: bool = True) -> DataFrame:
+    """Load the statistics responses saved as JSON under ``saved``; return them.
+
+    The collection ``responses`` gets the readable ones, with fields unknown to the library in
+    ``record``, and ``broken`` gets the text of the others and their file. Both switch to their new version at once,
+    so loading again after a stop or a repair replaces what was there.
+    """
+    read, unreadable = read_saved_responses(spark, saved, schemas.STATS_RESPONSES, multiline=multiline)
+    write_version(unreadable, broken)
+    write_version(read, responses)
+    return read_version(spark, responses)

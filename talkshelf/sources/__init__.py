@@ -1,5 +1,6 @@
 """Reading raw inputs and writing documents."""
 
+from talkshelf.sources.responses import read_saved_responses
 from talkshelf.sources.tables import Tables, read_csv_strings, read_json_records, read_table
 from talkshelf.sources.documents import store, write_documents, write_json_lines
 from talkshelf.sources.versions import collection_versions, read_version, write_version
@@ -9,6 +10,7 @@ __all__ = [
     "collection_versions",
     "read_csv_strings",
     "read_json_records",
+    "read_saved_responses",
     "read_table",
     "read_version",
     "store",

@@ -9,7 +9,8 @@ import pytest
 
 from talkshelf import schemas
 from talkshelf.plans import talks
-from talkshelf.sources import read_csv_strings, read_json_records, read_table, write_documents, write_json_lines
+from talkshelf.jobs.videos import import_saved_responses
+from talkshelf.sources import read_csv_strings, read_json_records, read_table, read_version, write_documents, write_json_lines
 from tests.golden import frames
 
 
@@ -121,3 +122,21 @@ def test_stored_chain_equals_each_job(spark, data_dir, scratch_dir):
         "speaker_video_stats": speakers_plan.SPEAKER_VIDEO_STATS_SQL, "speakers_full": speakers_plan.SPEAKERS_FULL_SQL,
     }.items():
         assert_same(read_version(spark, os.path.join(out, name)), base, sql)
+
+
+def test_saved_responses_keep_unknown_fields_and_set_broken_files_apart(spark, scratch_dir):
+    # Responses made up for the test; one file is cut off on purpose.
+    folder = os.path.join(scratch_dir, "saved")
+    os.mkdir(folder)
+    first = {"kind": "list", "items": [{"id": "v1", "statistics": {"viewCount": 7}, "topics": ["a"]}], "quota": {"left": 3}}
+    files = {"many.json": json.dumps([first, {"kind": None}], indent=1), "one.json": '{"items": "none"}', "cut.json": json.dumps([first])[:-9], "none.json": "[]"}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    out, broken = os.path.join(scratch_dir, "responses"), os.path.join(scratch_dir, "broken")
+    for _ in range(2):  # loading again replaces what was there
+        got = import_saved_responses(spark, folder, out, broken)
+    rows = {(r.kind, r.items and (r["items"][0].id, r["items"][0].statistics.viewCount), r.left, r.name) for r in got.selectExpr(
+        "kind", "items", "variant_get(record, '$.quota.left', 'int') AS left", "substring_index(file, '/', -1) AS name").collect()}
+    assert rows == {("list", ("v1", "7"), 3, "many.json"), (None, None, None, "many.json"), (None, None, None, "one.json")}
+    assert [(r.file.rsplit("/", 1)[1], r.text) for r in read_version(spark, broken).collect()] == [("cut.json", files["cut.json"])]
