@@ -34,6 +34,8 @@ class WordCounts:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if len(self._tokenizer.encode(" a \n\t  a ", add_special_tokens=False)) != 2 * len(self._tokenizer.encode("a", add_special_tokens=False)):
+            raise ValueError(f"{path} gives tokens to blanks, so a text's tokens are not those of its words")
         self._hashes, self._counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
     def tokens(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -87,7 +89,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 2048) -> Dat
     """(doc_id, n_bytes, n_tokens, over_limit) for every row of ``documents`` (doc_id, text, any others).
 
     ``tokenizer`` is the path of a tokenizer file for the ``tokenizers`` library
-    that splits at blanks and drops them, readable on every executor. Counts are
+    that splits at blanks and drops them, readable on every executor; one that gives tokens to blanks is an error. Counts are
     those of the library for the whole text, without added special tokens. Null
     and empty texts have none. Repeated rows are counted one by one; an empty
     table gives an empty result.
