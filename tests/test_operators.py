@@ -73,6 +73,15 @@ def test_shared_scores_and_pruned_top_k_equal_naive(spark):
         assert sorted(tuple(r) for r in top_k_shared(occ, "k", "e", "w", k=k).collect()) == want
 
 
+def test_scored_pairs_are_not_shuffled(spark):
+    occ = spark.createDataFrame([(f"k{i}", f"e{i % 3}") for i in range(20)], "k string, e string")
+    scores = shared_element_scores(occ, "k", "e", part_rows=4)
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    above_pairs = plan[: plan.index("MapInArrow")]
+    assert not any(step in above_pairs for step in ("Join", "Aggregate", "Repartition"))
+    assert scores.count() == scores.distinct().count() == 2 * 7 * 6 + 6 * 5
+
+
 def test_most_alike_sets_equal_naive(spark):
     rnd = random.Random(4)
     sets = {f"k{k:02d}": frozenset(rnd.sample("abcdefghij", rnd.randint(1, 8))) for k in range(50)}
