@@ -126,6 +126,13 @@ def test_best_partners_of_long_lists_equal_naive(spark, monkeypatch, jaccard, k)
     assert {(r["k"], r["rank"]): (r["other_k"], r["score"]) for r in got} == best_partners(lists, k, jaccard)
 
 
+def test_repeat_rows_spreads_many_small_counts(spark):
+    df = spark.createDataFrame([(i, 100) for i in range(64)], "k int, n long").coalesce(1)
+    out = repeat_rows(df, "n").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in out) == 6400
+    assert len(out) == 8 and max(r["count"] for r in out) <= 1600
+
+
 def test_repeat_rows_spreads_large_counts(spark):
     df = spark.createDataFrame([("x", 5), ("y", 1), ("z", 0), ("big", 70001)], "v string, n long")
     out = repeat_rows(df, "n", index="i", chunk=1000)
