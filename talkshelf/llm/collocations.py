@@ -7,8 +7,9 @@ it, so ROLLUP gets the counts of all lengths from the one table of windows.
 
 Most windows of a corpus are rare, and a phrase is never more frequent than the
 shorter runs of words in it. So hashes of words and pairs are counted first, then
-those of triples of frequent pairs, and leave a bitmap of the frequent ones.
-Windows end where a run would be rare, which makes most of them short and alike.
+those of ever longer runs whose shorter ones are frequent, and leave a bitmap of the
+frequent ones. Windows end where a run would be rare, so hardly more than the phrases
+themselves are left, however much text there is.
 The bitmap may let rare runs through, which costs rows but changes no result.
 """
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from talkshelf.llm.storage import saved
 from talkshelf.llm.words import Words, byte_class, window_hashes, words
+from talkshelf.session import release_shuffles
 
 #: Phrases don't cross these.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -85,20 +87,23 @@ def _run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return runs & np.uint64((1 << HASH_BITS) - 1)
 
 
-def _frequent_runs(stretch: Stretch, bitmap: np.ndarray, size: int) -> np.ndarray:
-    """Whether the word, with ``size`` - 1 more of its piece, is a run in the bitmap."""
-    place = _run_hashes(stretch.hashes, size) & np.uint64(BITMAP_BITS - 1)
-    found = (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).view(bool)
-    return found & stretch.follows if size == 2 else found
-
-
 def _next(values: np.ndarray, step: int = 1) -> np.ndarray:
     """The values of the words ``step`` further on, 0 beyond the last."""
     return np.concatenate([values[step:], np.zeros(min(step, len(values)), values.dtype)])
 
 
-def _count_hashes(bitmap: np.ndarray | None):
-    """Texts to rows (hash, n) for words and pairs or, given the bitmap of those, for triples of frequent pairs."""
+def _frequent_runs(stretch: Stretch, bitmap: np.ndarray, longest: int) -> list[np.ndarray]:
+    """For each length up to ``longest``, whether the word begins a run of its piece that is in the bitmap with all shorter ones."""
+    found = []
+    for size in range(1, longest + 1):
+        place = _run_hashes(stretch.hashes, size) & np.uint64(BITMAP_BITS - 1)
+        run = (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).view(bool)
+        found.append(run & stretch.follows & found[-1] & _next(found[-1]) if found else run)
+    return found
+
+
+def _count_hashes(bitmap: np.ndarray | None, size: int):
+    """Texts to rows (hash, n) for words and pairs or, given the bitmap of shorter runs, for runs of ``size`` words made of frequent ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,8 +111,8 @@ def _count_hashes(bitmap: np.ndarray | None):
                 if bitmap is None:
                     runs = [_run_hashes(stretch.hashes, 1), _run_hashes(stretch.hashes, 2)[stretch.follows]]
                 else:
-                    pair = _frequent_runs(stretch, bitmap, 2)
-                    runs = [_run_hashes(stretch.hashes, 3)[pair & _next(pair)]]
+                    shorter = _frequent_runs(stretch, bitmap, size - 1)[-1]
+                    runs = [_run_hashes(stretch.hashes, size)[shorter & _next(shorter)]]
                 for hashes in runs:
                     values, counts = np.unique(hashes, return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["hash", "n"])
@@ -127,11 +132,14 @@ def _bitmap(counted: DataFrame, least: int) -> np.ndarray:
     return bits.view(np.uint8)
 
 
-def frequent_bitmap(documents: DataFrame, least: int) -> np.ndarray:
-    """Bits of all runs of one to three words that occur ``least`` times, and of few others."""
-    count = lambda bitmap: _bitmap(documents.select("text").mapInArrow(_count_hashes(bitmap), "hash long, n long"), least)
-    pairs = count(None)
-    return pairs | count(pairs)
+def frequent_bitmap(documents: DataFrame, longest: int, least: int) -> np.ndarray:
+    """Bits of all runs of up to ``longest`` words that occur ``least`` times, and of few others."""
+    bitmap = None
+    for size in range(2, max(2, longest) + 1):
+        found = _bitmap(documents.select("text").mapInArrow(_count_hashes(bitmap, size), "hash long, n long"), least)
+        bitmap = found if bitmap is None else bitmap | found
+        release_shuffles(documents.sparkSession)
+    return bitmap
 
 
 def distinct_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -157,13 +165,9 @@ def _count_windows(longest: int, bitmap: np.ndarray):
                 offsets = np.concatenate([[0], stretch.ends]).astype(np.int32)
                 own = pa.StringArray.from_buffers(len(stretch.ends), pa.py_buffer(offsets), pa.py_buffer(stretch.letters)).dictionary_encode()
                 number = own.indices.to_numpy().astype(np.int64) + 1  # 0 stands for no word
-                pair = _frequent_runs(stretch, bitmap, 2)
-                triple = pair & _next(pair) & _frequent_runs(stretch, bitmap, 3)
-                # The window reaches its second word with a frequent pair, each further one with a frequent triple.
-                inside, columns = _frequent_runs(stretch, bitmap, 1), [lang.indices.to_numpy()[stretch.row]]
-                for i in range(longest):
-                    columns.append(_next(number, i) * inside)
-                    inside = inside & (pair if i == 0 else _next(triple, i - 1))
+                columns = [lang.indices.to_numpy()[stretch.row]]
+                for i, frequent in enumerate(_frequent_runs(stretch, bitmap, longest)):
+                    columns.append(_next(number, i) * frequent)
                 first, counts = distinct_rows(columns)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -177,13 +181,18 @@ def _count_windows(longest: int, bitmap: np.ndarray):
     return count
 
 
+def frequent_windows(documents: DataFrame, longest: int, least: int) -> DataFrame:
+    """(lang, w1, w2, ..., n): the windows of all words, each up to where a run would occur less than ``least`` times."""
+    texts = documents.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
+    words = ", ".join(f"w{i + 1} string" for i in range(longest))
+    return texts.mapInArrow(_count_windows(longest, frequent_bitmap(documents, longest, least)), f"lang string, {words}, n long")
+
+
 def phrase_counts(documents: DataFrame, longest: int = 4, least: int = 30) -> DataFrame:
     """(lang, words, n): all words and phrases that occur ``least`` times, and per lang its number of words with ``words`` empty."""
     names = [f"w{i + 1}" for i in range(longest)]
-    texts = documents.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    windows = texts.mapInArrow(
-        _count_windows(longest, frequent_bitmap(documents, least)), f"lang string, {', '.join(f'{w} string' for w in names)}, n long"
-    )
+    # ROLLUP makes several rows of each, so equal windows are added up first.
+    windows = frequent_windows(documents, longest, least).groupBy("lang", *names).agg(F.sum("n").alias("n"))
     sums = windows.rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
     # ROLLUP leaves out the last columns: for k words the others' bits are set, and the k-th word must not be empty.
     length = F.lit(longest) - F.bit_count("left_out")

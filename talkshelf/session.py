@@ -90,6 +90,15 @@ def saved_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished queries that nothing refers to any more.
+
+    It does so once the driver's JVM has collected a query, which may take half an hour with
+    a large heap. Call this after steps that shuffle much, or their files add up on the executors' disks.
+    """
+    spark._jvm.System.gc()
+
+
 def _count():
     n = 0
     while True:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from talkshelf.llm.collocations import collocations, distinct_rows
+from talkshelf.llm.collocations import collocations, distinct_rows, frequent_windows
 
 
 def plain_collocations(rows, longest=4, least=30, top=2000, contained=80):
@@ -61,6 +61,15 @@ def test_no_collocations(spark):
     assert collocations(spark.createDataFrame([("only twice", "en"), (None, None)], "text string, lang string")).count() == 0
 
 
+def test_rare_windows_of_frequent_triples_are_not_counted(spark):
+    rng = random.Random(8)
+    # Made up: each of the 216 triples occurs about 90 times, each run of four words about 15 times.
+    texts = [(" ".join(rng.choices("abcdef", k=200)), "en") for _ in range(100)]
+    windows = frequent_windows(spark.createDataFrame(texts, "text string, lang string").coalesce(1), 4, 40)
+    assert windows.filter("w3 is not null").count() > 200
+    assert windows.filter("w4 is not null").count() == 0
+
+
 def test_distinct_rows_of_wide_columns():
     rng = np.random.default_rng(1)
     columns = [rng.integers(0, 3, 500) * (1 << 40) for _ in range(4)]
