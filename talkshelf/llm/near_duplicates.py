@@ -253,8 +253,8 @@ def _full_sets(sets: DataFrame, documents: DataFrame, profiles: DataFrame, ngram
     return saved(texts.select("set_id", "text").mapInArrow(full, "set_id long, size long, part array<long>, grams array<long>"), "grams")
 
 
-def _verified(pairs: DataFrame, grams: DataFrame, similarity: int) -> DataFrame:
-    """Links (src, dst) for the pairs (a, b) of set ids that are similar on their full sets.
+def _verified(pairs: DataFrame, grams: DataFrame, similarity: int, most: int) -> DataFrame:
+    """Links (src, dst) for the pairs (a, b) of set ids, ``most`` of them at most, that are similar on their full sets.
 
     Sets that only share a passage mostly differ too much in a quarter of
     their grams already, so the rest of these is only fetched for few pairs.
@@ -267,18 +267,37 @@ def _verified(pairs: DataFrame, grams: DataFrame, similarity: int) -> DataFrame:
     differences = F.size("a_part") + F.size("b_part") - 2 * F.size(F.array_intersect("a_part", "b_part"))
     may_link = differences * (100 + similarity) <= (F.col("a_size") + F.col("b_size")) * (100 - similarity)
     # Once written, Spark knows how few the pairs are and brings them to the sets instead of shuffling these.
-    pairs = saved(pairs.select("a", "b"), "pairs")
-    close = saved(pairs.join(side("a", "size", "part"), "a").join(side("b", "size", "part"), "b").filter(may_link).select("a", "b", "a_size", "b_size"), "close")
+    pairs = saved(pairs.select("a", "b"), "pairs", most)
+    most = pairs.count()
+    close = saved(pairs.join(side("a", "size", "part"), "a").join(side("b", "size", "part"), "b").filter(may_link).select("a", "b", "a_size", "b_size"), "close", most)
     links = (
         close.join(side("a", "grams"), "a").join(side("b", "grams"), "b")
         .filter(100 * common >= similarity * (F.col("a_size") + F.col("b_size") - common))
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
-    links = saved(links, "links")
+    links = saved(links, "links", most)
     discard(pairs, close)
     return links
 
 
+def _merged(labels: DataFrame, links: DataFrame, n_sets: int) -> DataFrame:
+    """The classes (id, component) of ``n_sets`` sets once ``links`` have joined some of them.
+
+    Only the classes that have new links are a graph then, not all sets.
+    """
+    most = links.count()
+    end = lambda name: labels.select(F.col("id").alias(name), F.col("component").alias(f"{name}_class"))
+    between = saved(
+        links.join(end("src"), "src").join(end("dst"), "dst").select(F.col("src_class").alias("src"), F.col("dst_class").alias("dst")),
+        "between", most,
+    )
+    ends = between.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    joined = connected_components(ends, between, most).select(F.col("id").alias("component"), F.col("component").alias("joined"))
+    merged = saved(labels.join(joined, "component", "left").select("id", F.coalesce("joined", "component").alias("component")), "labels", n_sets)
+    discard(between, labels)
+    return merged
+
+
 def near_duplicate_classes(documents: DataFrame, ngram: int = 5, similarity: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text, any others).
 
@@ -302,11 +321,13 @@ def near_duplicate_classes(documents: DataFrame, ngram: int = 5, similarity: int
         .mapInArrow(shared_keys, "key long, set_id long, hub long")
     )
     members = saved(across.unionByName(entries.filter(F.col("hub").isNotNull())), "members")
+    n_members = members.count()
 
     sets = saved(
         members.select("set_id").distinct()
-        .join(profiles.select("set_id", "size", "bits"), "set_id").dropDuplicates(["set_id"]), "sets"
+        .join(profiles.select("set_id", "size", "bits"), "set_id").dropDuplicates(["set_id"]), "sets", n_members
     )
+    n_sets = sets.count()
     fits, hamming = _within_bounds(similarity)
     grams = _full_sets(sets, documents, profiles, ngram)
     # The keys and sketches are most of what was written. What is left to do needs only each row's set.
@@ -316,15 +337,14 @@ def near_duplicate_classes(documents: DataFrame, ngram: int = 5, similarity: int
     def fitting(pairs: DataFrame) -> DataFrame:
         return pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").filter(fits).withColumn("distance", hamming)
 
-    def classes(links: DataFrame) -> DataFrame:
-        return saved(connected_components(sets.select(F.col("set_id").alias("id")), links), "labels")
-
     hubs = members.filter("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
     nearest = fitting(hubs).groupBy("a").agg(F.min(F.struct("distance", "b")).alias("to")).select("a", "to.b")
-    links = _verified(nearest, grams, similarity)
-    labels = classes(links)
+    links = _verified(nearest, grams, similarity, n_sets)
+    n_links = links.count()
+    labels = saved(connected_components(sets.select(F.col("set_id").alias("id")), links, n_links), "labels", n_sets)
+    discard(links)
 
-    keys = saved(members.select("key", "set_id").distinct(), "keys")
+    keys = saved(members.select("key", "set_id").distinct(), "keys", n_members)
     discard(members)
     attempt, joined = 0, True
     while joined:
@@ -336,18 +356,21 @@ def near_duplicate_classes(documents: DataFrame, ngram: int = 5, similarity: int
             .groupBy("key").agg(F.max(F.struct("n", "component", "hub.set_id")).alias("top"), F.count("*").alias("classes"))
             .filter("classes > 1").select("key", F.col("top.component").alias("main"), F.col("top.set_id").alias("hub"))
         )
-        unsettled = saved(placed.join(split, "key"), "unsettled")
+        unsettled = saved(placed.join(split, "key"), "unsettled", n_members)
         outside = unsettled.filter("component != main")
         # One link joins two classes, so each class tries only the nearest hub that its sets have.
         offered = fitting(outside.select(F.col("set_id").alias("a"), F.col("hub").alias("b"), "component").distinct())
         tried = offered.groupBy("component").agg(F.min(F.struct("distance", "a", "b")).alias("to")).select("to.a", "to.b")
-        found = _verified(tried, grams, similarity)
+        found = _verified(tried, grams, similarity, n_sets)
         # hubs are no longer worth a round once they add less than 1% of all links
-        joined = 100 * found.count() > links.count()
-        links, attempt = links.unionByName(found), attempt + 1
+        n_found = found.count()
+        joined = 100 * n_found > n_links
+        n_links, attempt = n_links + n_found, attempt + 1
         if joined:
-            discard(labels, unsettled)
-            labels = classes(links)
+            discard(unsettled)
+        if n_found:
+            labels = _merged(labels, found, n_sets)
+        discard(found)
 
     # What hubs have not joined is compared in full: every set outside a key's largest class with all others of the key.
     compared = unsettled.join(sets, "set_id")
@@ -360,9 +383,9 @@ def near_duplicate_classes(documents: DataFrame, ngram: int = 5, similarity: int
         ).select("a", "b").distinct(), "pairs"
     )
     discard(keys, unsettled)
-    if not pairs.isEmpty():
-        discard(labels)
-        labels = classes(links.unionByName(_verified(pairs, grams, similarity)))
+    n_pairs = pairs.count()
+    if n_pairs:
+        labels = _merged(labels, _verified(pairs, grams, similarity, n_pairs), n_sets)
     discard(pairs, grams, sets)
 
     classed = identities.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select(

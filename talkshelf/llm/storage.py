@@ -7,22 +7,23 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkshelf.session import scratch_path
+from talkshelf.session import in_few_tasks, scratch_path
 
 
 #: Where :func:`saved` has written each table.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, most: int | None = None) -> DataFrame:
     """Write a table that is used more than once and read it back.
 
     The files are in storage that every executor sees, so a lost executor
     costs no recomputation, and later reads load only the columns they need.
+    ``most`` is the most rows that the table can have, if known: few rows are written in few files.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    in_few_tasks(df, most).write.parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _folders[table] = path
     return table

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkshelf.session import checkpoint_dir, saved_table
+from talkshelf.session import checkpoint_dir, in_few_tasks, saved_table
 
 
 def _partitions(df: DataFrame) -> int:
@@ -108,7 +108,7 @@ def _saved(df: DataFrame) -> DataFrame:
     return saved_table(df, "graph")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, most_edges: int | None = None) -> DataFrame:
     """(id, component): the smallest vertex id of each vertex's undirected component.
 
     Each round gives the vertices new random priorities. A vertex picks the
@@ -118,14 +118,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     of the graph: the number of rounds grows with the logarithm of its size.
     Every round's picks are kept in files, each a fraction of the last, and put
     together backwards at the end. As Spark knows their size, it joins the small
-    ones without shuffles.
+    ones without shuffles, and the fewer links are left, the fewer tasks and files a round takes. That holds for
+    the first links too if the caller knows that there are at most ``most_edges`` edges.
     """
     links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    left = None if most_edges is None else 2 * most_edges
     rounds: list[DataFrame] = []  # (src, root, low): low is the smallest id that src stands for
+    sizes: list[int] = []  # the most rows of each round: every vertex in it has a link
     smallest = lambda picks: picks.groupBy("root").agg(F.min("low").alias("low"))
     while True:
-        links = _saved(links.filter("src != dst").distinct())
-        if links.isEmpty():
+        links = _saved(in_few_tasks(links.filter("src != dst").distinct(), left))
+        left = links.count()
+        if not left:
             break
         ranked = lambda c: F.struct(F.xxhash64(F.lit(len(rounds)), c).alias("priority"), F.col(c).alias("id"))
         picks = links.groupBy("src").agg(F.min(ranked("dst")).alias("near")).select("src", F.least("near", ranked("src"))["id"].alias("pick"))
@@ -134,19 +138,21 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             roots = roots.join(smallest(rounds[-1]).withColumnRenamed("root", "src"), "src")
         else:
             roots = roots.withColumn("low", F.col("src"))
-        roots = _saved(roots)
+        roots = _saved(in_few_tasks(roots, left))
         rounds.append(roots)
+        sizes.append(left)
         moved = roots.select("src", "root")
         links = (
             links.join(moved, "src").select(F.col("root").alias("from"), F.col("dst").alias("src"))
             .join(moved, "src").select(F.col("from").alias("src"), F.col("root").alias("dst"))
         )
     labels = None
-    for roots in reversed(rounds):
+    for roots, size in zip(reversed(rounds), reversed(sizes)):
         ends = smallest(roots)
         if labels is not None:  # roots that went on to merge have their label from later rounds
             ends = ends.join(labels.withColumnRenamed("id", "root"), "root", "left").select("root", F.coalesce("component", "low").alias("low"))
-        labels = _saved(roots.select("src", "root").join(ends, "root").select(F.col("src").alias("id"), F.col("low").alias("component")))
+        labelled = roots.select("src", "root").join(ends, "root").select(F.col("src").alias("id"), F.col("low").alias("component"))
+        labels = _saved(in_few_tasks(labelled, size))
     ids = vertices.select("id")
     if labels is None:
         return ids.withColumn("component", F.col("id"))

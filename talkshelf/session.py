@@ -83,6 +83,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
 
 
+#: So many rows are worth a task and a file of their own.
+TASK_ROWS = 20_000
+
+
+def in_few_tasks(df: DataFrame, most: int | None) -> DataFrame:
+    """``df``, which has at most ``most`` rows (None: not known), in no more partitions than these are worth.
+
+    Each partition costs a task and a file, and each task that shuffles leaves files too. With many
+    small tables and many shuffle partitions that takes more time and disk than the rows themselves.
+    """
+    if most is None:
+        return df
+    return df.coalesce(max(2 * df.sparkSession.sparkContext.defaultParallelism, -(-most // TASK_ROWS)))
+
+
 def saved_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh scratch path and read it back, so that it is computed once and Spark knows its size."""
     path = scratch_path(df.sparkSession, name)

@@ -65,6 +65,29 @@ def test_components_of_chains_and_random_graphs(spark, monkeypatch):
     assert len(saves) < 3 * 30  # three tables a round
 
 
+def test_components_of_few_links_take_few_files(spark, monkeypatch):
+    files, save = [], graph._saved
+
+    def counted(df):
+        table = save(df)
+        files.append(len(table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(graph, "_saved", counted)
+    settings = {"spark.sql.shuffle.partitions": "48", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        edges = spark.range(999).selectExpr("id as src", "id + 1 as dst")
+        got = graph.connected_components(spark.range(1000), edges).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(got) == 1000 and {r.component for r in got} == {0}
+    assert max(files[1:]) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_components_without_edges(spark):
     got = graph.connected_components(spark.range(3), spark.createDataFrame([(1, 1)], "src long, dst long")).collect()
     assert sorted(map(tuple, got)) == [(0, 0), (1, 1), (2, 2)]
