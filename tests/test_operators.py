@@ -126,6 +126,17 @@ def test_best_partners_of_long_lists_equal_naive(spark, monkeypatch, jaccard, k)
     assert {(r["k"], r["rank"]): (r["other_k"], r["score"]) for r in got} == best_partners(lists, k, jaccard)
 
 
+def test_common_elements_dont_multiply_the_partners_handed_on(spark, monkeypatch):
+    monkeypatch.setattr(ranked, "FIRST_BLOCK", 8)
+    # 60 lists share one element, and one long list has a weight above 1
+    lists = [(i, [(0, 1), (i + 1, 1)]) for i in range(60)] + [(60, [(e, 2) for e in range(40)])]
+    classes = spark.createDataFrame(lists, "class long, items array<struct<e: long, w: long>>")
+    found = ranked.best_holders(classes, 2).collect()
+    # at most two for each of the 61 lists in the block of plain lists, and one in that of the weighted list
+    assert len(found) == 61 * 2 + 61
+    assert {(r["other"], r["value"]) for r in found if r["class"] == 60} == {(0, 4), (1, 4), (60, 160)}
+
+
 def test_repeat_rows_spreads_many_small_counts(spark):
     df = spark.createDataFrame([(i, 100) for i in range(64)], "k int, n long").coalesce(1)
     out = repeat_rows(df, "n").groupBy(F.spark_partition_id().alias("task")).count().collect()
